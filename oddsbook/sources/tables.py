@@ -124,7 +124,7 @@ def committed_only(children: DataFrame, events: DataFrame) -> DataFrame:
     children, and AQE broadcasts it at run time when it is small.
     """
     keys = events.select("event_id", "load_id")
-    return children.join(keys, ["event_id", "load_id"], "left_semi")
+    return children.join(keys, ["event_id", "load_id"], "left_semi").select(*children.columns)
 
 
 def open_repository(spark: SparkSession, root: str) -> Repository:
