@@ -43,3 +43,33 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     return (numbered
             .withColumn(name, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long"))
             .drop("_part", "_row", "_first", "_before"))
+
+
+def prior_max_within_groups(df: DataFrame, group_cols: list[str], order_col: str,
+                            value_col: str, name: str = "prior_max",
+                            num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value_col`` among rows of the same group
+    with a strictly smaller ``order_col`` (null if none).
+
+    Rows are range-partitioned on ``(group, order)`` so a hot group is split
+    over many partitions.  Inside each (group, partition) slice a running
+    maximum is taken; the maxima of the group's earlier slices come from a
+    small table of one row per group and partition.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols + [order_col]]
+    tagged = (df.repartitionByRange(n, *keys)
+              .withColumn("_part", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    local = Window.partitionBy(*group_cols, "_part").orderBy(order_col).rangeBetween(
+        Window.unboundedPreceding, -1)
+    with_local = tagged.withColumn("_local", F.max(value_col).over(local))
+    slices = tagged.groupBy(*group_cols, "_part").agg(F.max(value_col).alias("_slice_max"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (slices.withColumn("_before", F.max("_slice_max").over(earlier))
+               .select(*group_cols, "_part", "_before"))
+    joined = join_small(with_local, offsets, group_cols + ["_part"], "inner")
+    return (joined.withColumn(name, F.greatest("_local", "_before"))
+            .drop("_part", "_local", "_before"))
