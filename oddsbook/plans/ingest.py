@@ -164,31 +164,38 @@ def pending_lines(lines: DataFrame, repo: Repository) -> DataFrame:
 
 
 def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
-              report_dir: str | None = None) -> DataFrame:
+              report_dir: str | None = None, batch: int | None = None,
+              loaded: DataFrame | None = None) -> DataFrame:
     """Load the feed's pending folders into ``repo``; return a per-folder report.
 
     Writes instance and rate rows, then event rows, all under one fresh
-    ``load_id``.  Folders already loaded are skipped, so a rerun, or a retry
-    after a failed attempt, leaves the committed rows unchanged.  The report
-    has one row per folder read: has_definition, message_count and the
-    number of instance, rate, orphan and reject rows of this load.
+    ``load_id``.  Folders already loaded (``loaded``: a DataFrame with
+    ``event_id``; default all event rows of ``repo``) are skipped, so a
+    rerun, or a retry after a failed attempt, leaves the committed rows
+    unchanged.  With ``batch`` every write replaces that micro-batch's
+    partition, which makes a re-run micro-batch idempotent.  The report has
+    one row per folder read: has_definition, message_count and the number of
+    instance, rate, orphan and reject rows of this load.
     """
     spark = lines.sparkSession
     load_id = load_id if load_id is not None else new_load_id()
-    fold = FeedFold(pending_lines(lines, repo))
+    if loaded is None:
+        loaded = repo.events()
+    skip = loaded.select(F.col("event_id").alias("_loaded")).distinct()
+    pending = lines.join(skip, folder_of("path") == F.col("_loaded"), "left_anti")
+    fold = FeedFold(pending)
     lid = F.lit(load_id).cast("long")
 
-    repo.append("market_instance", fold.instances.withColumn("load_id", lid))
-    repo.append("instance_rate", fold.rates.withColumn("load_id", lid))
+    repo.append("market_instance", fold.instances.withColumn("load_id", lid), batch)
+    repo.append("instance_rate", fold.rates.withColumn("load_id", lid), batch)
     side_dir = report_dir or new_run_dir(spark, f"load-{load_id}")
     fold.orphans.write.mode("overwrite").parquet(os.path.join(side_dir, "orphan_ticks"))
     fold.rejects.write.mode("overwrite").parquet(os.path.join(side_dir, "rejects"))
-    repo.append("match_event", fold.events.withColumn("load_id", lid))
+    repo.append("match_event", fold.events.withColumn("load_id", lid), batch)
 
     written_instances = repo.table("market_instance").filter(F.col("load_id") == lid)
     written_rates = repo.table("instance_rate").filter(F.col("load_id") == lid)
     orphans = spark.read.parquet(os.path.join(side_dir, "orphan_ticks"))
-    rejects = spark.read.parquet(os.path.join(side_dir, "rejects"))
 
     folders = fold.classified.groupBy("event_id").agg(
         F.count_if(F.col("kind") == "message").alias("message_count"),

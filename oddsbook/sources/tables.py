@@ -46,7 +46,12 @@ def table_path(root: str, name: str) -> str | None:
 def _exists(path: str) -> bool:
     if "://" not in path or path.startswith("file://"):
         return os.path.exists(path.replace("file://", ""))
-    return True
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,7 +101,13 @@ class Repository:
         paths = [p for p in (table_path(r, name) for r in self._roots()) if p]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return _conform(self.spark.read.parquet(*paths), schema)
+        # Each root is read on its own: a root written by micro-batches has
+        # batch partitions that another root's layout does not share.
+        parts = [_conform(self.spark.read.parquet(p), schema) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def events(self) -> DataFrame:
         return self.table("match_event")
@@ -109,12 +120,29 @@ class Repository:
         df = self.table("instance_rate")
         return committed_only(df, self.events()) if committed else df
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a table of the write root."""
+    def append(self, name: str, df: DataFrame, batch: int | None = None) -> None:
+        """Append rows to a table of the write root.
+
+        With ``batch`` the rows replace the table's ``batch=<n>`` partition
+        instead, so re-running the same micro-batch writes the same rows
+        once; a write root is used either with batches or without.
+        """
         if not self.write_root:
             raise ValueError("this repository has no write root")
         out = _conform(df, REPOSITORY_SCHEMAS[name])
-        out.write.mode("append").parquet(os.path.join(self.write_root, name))
+        path = os.path.join(self.write_root, name)
+        if batch is None:
+            out.write.mode("append").parquet(path)
+        else:
+            out.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch}"))
+
+    def written_events(self, before_batch: int) -> DataFrame:
+        """Event rows of the write root from batches before ``before_batch``."""
+        path = table_path(self.write_root, "match_event") if self.write_root else None
+        if path is None:
+            return self.spark.createDataFrame([], REPOSITORY_SCHEMAS["match_event"])
+        rows = self.spark.read.parquet(path).filter(F.col("batch") < before_batch)
+        return _conform(rows, REPOSITORY_SCHEMAS["match_event"])
 
 
 def committed_only(children: DataFrame, events: DataFrame) -> DataFrame:
@@ -130,3 +158,23 @@ def committed_only(children: DataFrame, events: DataFrame) -> DataFrame:
 def open_repository(spark: SparkSession, root: str) -> Repository:
     """The repository stored under ``root`` (read only)."""
     return Repository(spark, [root])
+
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` under ``root`` as a stream of its files.
+
+    A table stored as a folder streams its files as they land; a table
+    stored as one file ``<name>.parquet`` is picked out of ``root`` with a
+    file-name filter.
+    """
+    path = table_path(root, name)
+    if path is None:
+        raise FileNotFoundError(f"table {name!r} not found under {root!r}")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not path.endswith(".parquet"):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
