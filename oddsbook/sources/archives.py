@@ -122,8 +122,8 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     decompresses ``.bz2``) and split with its exact line numbers, so the
     order of lines never depends on how a file is split into tasks.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(root)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(root, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
     # Landed files sit exactly two levels down: <event id>/<file>.
     rel = F.regexp_replace(
