@@ -35,10 +35,10 @@ def event_headers(defs: DataFrame, counts: DataFrame) -> DataFrame:
     counting = defs.filter("counting").withColumn(
         "replay_key", F.struct("pt", "file", "line_no", "mc_pos"))
     first = counting.groupBy("event_id").agg(F.min_by(F.struct(
-        F.col("md.eventName").alias("event_name"),
-        F.coalesce(F.col("md.countryCode"), F.lit("")).alias("country_code"),
-        F.col("md.regulators").alias("regulators"),
-        F.col("md.openDate").alias("open_date"),
+        "event_name",
+        F.coalesce(F.col("country_code"), F.lit("")).alias("country_code"),
+        "regulators",
+        "open_date",
     ), "replay_key").alias("h"))
     return (first.join(counts, "event_id", "left")
             .select(

@@ -1,10 +1,10 @@
-"""Parse landed feed lines into messages, with a quarantine for bad lines.
+"""Parse landed feed lines into per-change rows, with a quarantine for bad lines.
 
 Input is any DataFrame of ``(path, line_no, value)``: one row per line of a
 landed market file.  Each line is parsed once into a VARIANT, which keeps
 exact JSON types, so the checks below can tell an integer ``pt`` from a
-decimal or a string.  Fields are then read with ``try_variant_get`` one by
-one, so one odd field never hides the rest of a message.
+decimal or a string.  Fields are read with ``try_variant_get`` one by one,
+so one odd field never hides the rest of a message.
 
 A line is
 
@@ -15,6 +15,13 @@ A line is
   change or a rate-change entry without id), ``missing_ltp`` (a rate-change
   entry without ltp);
 * otherwise a message.
+
+``parse_changes`` explodes every message into one row per element of its
+``mc`` list (a *change*), keeping the change's market definition and rate
+changes as VARIANT values; other lines, and messages with an empty ``mc``,
+keep a single row with a null ``mc_pos``.  That table is narrow and flat,
+so it caches well, and definitions, runners and ticks are cheap explodes of
+it (see ``oddsbook.operators.replay``).
 """
 
 from __future__ import annotations
@@ -27,114 +34,107 @@ from oddsbook.functions.columns import file_of, folder_of
 # Reject reasons, in the order the tests are applied.
 REJECT_REASONS = ("malformed", "missing_pt", "missing_mc", "missing_id", "missing_ltp")
 
-# Fields read from a market definition, with their Spark types.
-DEFINITION_FIELDS = {
-    "eventId": "string",
-    "eventName": "string",
-    "eventTypeId": "string",
-    "countryCode": "string",
-    "openDate": "string",
-    "regulators": "array<string>",
-    "bettingType": "string",
-    "marketType": "string",
-    "marketTime": "string",
-    "status": "string",
-    "inPlay": "boolean",
-}
-
-# Fields read from each runner of a definition.
-RUNNER_FIELDS = {"id": "bigint", "name": "string", "status": "string"}
-
-
-def _get(v: Column, path: str, type_: str) -> Column:
-    return F.try_variant_get(v, path, type_)
-
-
-def _definition(change: Column) -> Column:
-    """The change's market definition as a typed struct, or null."""
-    md = F.variant_get(change, "$.marketDefinition", "variant")
-    present = md.isNotNull() & ~F.is_variant_null(md)
-    fields = {name: _get(md, f"$.{name}", t) for name, t in DEFINITION_FIELDS.items()}
-    runners = F.transform(
-        _get(md, "$.runners", "array<variant>"),
-        lambda r: F.struct(*[_get(r, f"$.{n}", t).alias(n) for n, t in RUNNER_FIELDS.items()]),
-    )
-    body = F.struct(*[c.alias(n) for n, c in fields.items()], runners.alias("runners"))
-    return F.when(present, body)
+LINE_COLUMNS = ["event_id", "path", "file", "line_no", "kind", "reason", "pt"]
+CHANGE_COLUMNS = ["mc_pos", "market_id", "md", "rc"]
 
 
-def _change(change: Column) -> Column:
-    rc = F.transform(
-        _get(change, "$.rc", "array<variant>"),
-        lambda e: F.struct(_get(e, "$.id", "bigint").alias("id"),
-                           _get(e, "$.ltp", "double").alias("ltp")),
-    )
-    return F.struct(
-        _get(change, "$.id", "string").alias("id"),
-        _definition(change).alias("md"),
-        rc.alias("rc"),
-    )
+def vget(v, path: str, type_: str) -> Column:
+    """A typed field of a VARIANT value; null if absent or of another type."""
+    return F.try_variant_get(F.col(v) if isinstance(v, str) else v, path, type_)
+
+
+def _missing_id(mc: Column) -> Column:
+    return F.exists(mc, lambda c: vget(c, "$.id", "string").isNull() | F.exists(
+        vget(c, "$.rc", "array<variant>"), lambda e: vget(e, "$.id", "bigint").isNull()))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``event_id``, ``file``, ``kind``, ``reason``, ``pt`` and ``changes``.
+def _missing_ltp(mc: Column) -> Column:
+    return F.exists(mc, lambda c: F.exists(
+        vget(c, "$.rc", "array<variant>"), lambda e: vget(e, "$.ltp", "double").isNull()))
 
-    ``kind`` is 'blank', 'reject' or 'message'; ``reason`` is set for
-    rejects; ``pt`` and ``changes`` are set for messages.  The JSON text is
-    parsed once per line: the parsed value and the typed changes are kept as
-    columns so later expressions reuse them instead of parsing again.
+
+def classify_lines(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
+    """One row per line: event_id, path, file, line_no, kind, reason, pt,
+    value and ``mc`` (the message's changes as VARIANT values).
+
+    ``value`` is the raw text: for rejects only (``keep_value='reject'``),
+    for every line (``'all'``) or never (``'none'``).
     """
     value = F.col("value")
-    blank = F.coalesce(F.trim(value), F.lit("")) == F.lit("")
+    blank = F.coalesce(value.rlike(r"^\s*$"), F.lit(True))
     staged = lines.select(
-        "*",
+        "path", "line_no", "value",
         folder_of("path").alias("event_id"),
         file_of("path").alias("file"),
         blank.alias("_blank"),
         F.when(~blank, F.try_parse_json(value)).alias("_v"),
     )
     v = F.col("_v")
-    mc = _get(v, "$.mc", "array<variant>")
     staged = staged.select(
         "*",
         (v.isNotNull() & value.rlike(r"^\s*\{")).alias("_object"),
         F.schema_of_variant(F.variant_get(v, "$.pt", "variant")).alias("_pt_type"),
-        mc.isNotNull().alias("_has_mc"),
-        F.transform(mc, _change).alias("_changes"),
+        vget(v, "$.mc", "array<variant>").alias("_mc"),
     )
-    changes = F.col("_changes")
-    missing_id = F.exists(changes, lambda c: c["id"].isNull() | F.exists(
-        c["rc"], lambda e: e["id"].isNull()))
-    missing_ltp = F.exists(changes, lambda c: F.exists(
-        c["rc"], lambda e: e["ltp"].isNull()))
+    mc = F.col("_mc")
     reason = (F.when(F.col("_blank"), F.lit(None).cast("string"))
               .when(~F.col("_object"), F.lit("malformed"))
               .when(F.coalesce(F.col("_pt_type"), F.lit("")) != F.lit("BIGINT"), F.lit("missing_pt"))
-              .when(~F.col("_has_mc"), F.lit("missing_mc"))
-              .when(missing_id, F.lit("missing_id"))
-              .when(missing_ltp, F.lit("missing_ltp")))
+              .when(mc.isNull(), F.lit("missing_mc"))
+              .when(_missing_id(mc), F.lit("missing_id"))
+              .when(_missing_ltp(mc), F.lit("missing_ltp")))
     staged = staged.withColumn("reason", reason)
     kind = (F.when(F.col("_blank"), F.lit("blank"))
             .when(F.col("reason").isNotNull(), F.lit("reject"))
             .otherwise(F.lit("message")))
-    message = kind == F.lit("message")
-    return (staged
-            .withColumn("kind", kind)
-            .withColumn("pt", F.when(message, _get(v, "$.pt", "bigint")))
-            .withColumn("changes", F.when(message, changes))
-            .drop("_blank", "_v", "_object", "_pt_type", "_has_mc", "_changes"))
+    staged = staged.withColumn("kind", kind)
+    message = F.col("kind") == F.lit("message")
+    if keep_value == "all":
+        kept = value
+    elif keep_value == "reject":
+        kept = F.when(F.col("kind") == F.lit("reject"), value)
+    else:
+        kept = F.lit(None).cast("string")
+    return staged.select(
+        "event_id", "path", "file", "line_no", "kind", "reason",
+        F.when(message, vget(v, "$.pt", "bigint")).alias("pt"),
+        kept.alias("value"),
+        F.when(message, mc).alias("mc"))
+
+
+def parse_changes(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
+    """One row per change of every message (one row for any other line).
+
+    Columns: event_id, path, file, line_no, kind, reason, pt, value, mc_pos,
+    market_id, md (the market definition, VARIANT, null if none), rc (the
+    rate changes, ARRAY<VARIANT>).
+    """
+    lines_ = classify_lines(lines, keep_value)
+    exploded = lines_.select(*LINE_COLUMNS, "value",
+                             F.posexplode_outer("mc").alias("mc_pos", "_c"))
+    c = F.col("_c")
+    md = F.variant_get(c, "$.marketDefinition", "variant")
+    return exploded.select(
+        *LINE_COLUMNS, "value", "mc_pos",
+        vget(c, "$.id", "string").alias("market_id"),
+        F.when(md.isNotNull() & ~F.is_variant_null(md), md).alias("md"),
+        vget(c, "$.rc", "array<variant>").alias("rc"))
+
+
+def line_rows(changes: DataFrame) -> DataFrame:
+    """One row per line of a ``parse_changes`` table."""
+    first = F.col("mc_pos").isNull() | (F.col("mc_pos") == 0)
+    return changes.filter(first).select(*LINE_COLUMNS, "value")
 
 
 def parse_messages(lines: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Messages only: ``event_id, path, file, line_no, pt, changes[, value]``."""
-    cols = ["event_id", "path", "file", "line_no", "pt", "changes"]
-    if keep_value:
-        cols.append("value")
-    return classify_lines(lines).filter(F.col("kind") == "message").select(*cols)
+    """Messages only: ``event_id, path, file, line_no, pt[, value]``."""
+    rows = classify_lines(lines, "all" if keep_value else "none")
+    cols = ["event_id", "path", "file", "line_no", "pt"] + (["value"] if keep_value else [])
+    return rows.filter(F.col("kind") == "message").select(*cols)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with their reason: ``path, line_no, reason, value``."""
-    return (classify_lines(lines)
-            .filter(F.col("kind") == "reject")
+    return (classify_lines(lines).filter(F.col("kind") == "reject")
             .select("path", "line_no", "reason", "value"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsbook.functions.columns import epoch_ms_to_second, instance_key
+from oddsbook.operators.parse import vget
 
 # Inside one change the definition (0) comes before its rate changes (1).
 DEFINITION_STEP = 0
@@ -37,60 +38,80 @@ def replay_key(step: int | Column, item_pos) -> Column:
     )
 
 
-def market_changes(messages: DataFrame) -> DataFrame:
-    """One row per element of ``mc``, with its 0-based position ``mc_pos``."""
-    return (messages
-            .select("*", F.posexplode("changes").alias("mc_pos", "change"))
-            .drop("changes")
-            .withColumn("market_id", F.col("change.id")))
-
-
-def definitions(messages: DataFrame) -> DataFrame:
+# Market-definition keys read into definition rows, with their Spark types.
+DEFINITION_FIELDS = {
+    "payload_event_id": ("eventId", "string"),
+    "event_name": ("eventName", "string"),
+    "country_code": ("countryCode", "string"),
+    "regulators": ("regulators", "array<string>"),
+    "open_date": ("openDate", "string"),
+    "market_type": ("marketType", "string"),
+    "betting_type": ("bettingType", "string"),
+    "event_type_id": ("eventTypeId", "string"),
+    "market_time": ("marketTime", "string"),
+    "md_status": ("status", "string"),
+    "in_play": ("inPlay", "boolean"),
+}
+
+
+def _definition_changes(changes: DataFrame) -> DataFrame:
+    defs = changes.filter(F.col("md").isNotNull())
+    fields = [vget("md", f"$.{key}", type_).alias(name)
+              for name, (key, type_) in DEFINITION_FIELDS.items()]
+    return defs.select("event_id", "path", "file", "line_no", "pt", "mc_pos", "market_id",
+                       "md", *fields).withColumn(
+        "counting", F.coalesce(F.col("payload_event_id") == F.col("event_id"), F.lit(False)))
+
+
+def definitions(changes: DataFrame) -> DataFrame:
     """One row per change that carries a market definition.
 
     ``counting`` is true when the definition's eventId equals the folder:
     only those shape the repository.  Columns: event_id, path, file, line_no,
-    pt, mc_pos, market_id, payload_event_id, counting, md (the definition).
+    pt, mc_pos, market_id, payload_event_id, counting, the definition's
+    fields (event_name, country_code, regulators, open_date, market_type,
+    betting_type, event_type_id, market_time, md_status, in_play) and
+    active_runners.
     """
-    changes = market_changes(messages).filter(F.col("change.md").isNotNull())
-    return changes.select(
+    defs = _definition_changes(changes)
+    runners = vget("md", "$.runners", "array<variant>")
+    active = F.size(F.filter(runners, lambda r: F.coalesce(
+        vget(r, "$.status", "string") == F.lit("ACTIVE"), F.lit(False))))
+    return defs.select(
         "event_id", "path", "file", "line_no", "pt", "mc_pos", "market_id",
-        F.col("change.md.eventId").alias("payload_event_id"),
-        F.coalesce(F.col("change.md.eventId") == F.col("event_id"), F.lit(False)).alias("counting"),
-        F.col("change.md").alias("md"),
-    )
+        "payload_event_id", "counting", *[n for n in DEFINITION_FIELDS if n != "payload_event_id"],
+        F.when(runners.isNull(), F.lit(0)).otherwise(active).cast("int").alias("active_runners"))
 
 
-def runner_entries(defs: DataFrame) -> DataFrame:
+def runner_entries(changes: DataFrame) -> DataFrame:
     """One row per runner listed by a definition, with its replay key."""
-    rows = defs.select(
-        "*", F.posexplode("md.runners").alias("runner_pos", "runner"))
+    defs = _definition_changes(changes)
+    rows = defs.select("*", F.posexplode(vget("md", "$.runners", "array<variant>"))
+                       .alias("runner_pos", "_r"))
     return rows.select(
         "event_id", "path", "file", "line_no", "pt", "mc_pos", "runner_pos",
         "market_id", "payload_event_id", "counting",
-        F.col("runner.id").alias("runner_id"),
-        instance_key("market_id", F.col("runner.id")).alias("instance_id"),
-        F.col("runner.name").alias("runner_name"),
-        F.col("runner.status").alias("status"),
-        F.coalesce(F.col("md.marketType"), F.lit("None")).alias("market_type"),
-        F.col("md.bettingType").alias("betting_type"),
-        F.col("md.eventTypeId").alias("event_type_id"),
-        F.col("md.marketTime").alias("market_time_text"),
+        vget("_r", "$.id", "bigint").alias("runner_id"),
+        instance_key("market_id", vget("_r", "$.id", "bigint")).alias("instance_id"),
+        vget("_r", "$.name", "string").alias("runner_name"),
+        vget("_r", "$.status", "string").alias("status"),
+        F.coalesce(F.col("market_type"), F.lit("None")).alias("market_type"),
+        "betting_type", "event_type_id",
+        F.col("market_time").alias("market_time_text"),
         replay_key(DEFINITION_STEP, "runner_pos").alias("replay_key"),
     )
 
 
-def ticks(messages: DataFrame) -> DataFrame:
+def ticks(changes: DataFrame) -> DataFrame:
     """One row per rate-change entry of every change, before admission."""
-    changes = market_changes(messages)
-    rows = changes.select(
+    rows = changes.filter(F.col("rc").isNotNull()).select(
         "event_id", "path", "file", "line_no", "pt", "mc_pos", "market_id",
-        F.posexplode(F.col("change.rc")).alias("rc_pos", "entry"))
+        F.posexplode("rc").alias("rc_pos", "_e"))
     return rows.select(
         "event_id", "path", "file", "line_no", "pt", "mc_pos", "rc_pos", "market_id",
-        F.col("entry.id").alias("runner_id"),
-        instance_key("market_id", F.col("entry.id")).alias("instance_id"),
-        F.col("entry.ltp").alias("rate"),
+        vget("_e", "$.id", "bigint").alias("runner_id"),
+        instance_key("market_id", vget("_e", "$.id", "bigint")).alias("instance_id"),
+        vget("_e", "$.ltp", "double").alias("rate"),
         epoch_ms_to_second("pt").alias("ts"),
         replay_key(TICK_STEP, "rc_pos").alias("replay_key"),
     )

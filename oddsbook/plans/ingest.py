@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from oddsbook.functions.columns import folder_of
 from oddsbook.operators import normalize, replay
-from oddsbook.operators.parse import classify_lines
+from oddsbook.operators.parse import line_rows, parse_changes
 from oddsbook.operators.sequence import number_within_groups
 from oddsbook.session import new_run_dir
 from oddsbook.sources.tables import Repository, read_table
@@ -35,21 +35,21 @@ class FeedFold:
     lines: DataFrame
 
     @cached_property
-    def classified(self) -> DataFrame:
-        """Each line with its kind, reason, pt and typed changes (persisted).
+    def changes(self) -> DataFrame:
+        """One row per change of every message, one per other line
+        (persisted; recomputed from the source if an executor is lost).
+        Raw text is kept only for rejects."""
+        return parse_changes(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
 
-        The raw text is kept only for rejects, which must be reported as is.
-        """
-        c = classify_lines(self.lines)
-        return (c.select(
-            "event_id", "path", "file", "line_no", "kind", "reason", "pt", "changes",
-            F.when(F.col("kind") == "reject", F.col("value")).alias("value"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    @cached_property
+    def classified(self) -> DataFrame:
+        """One row per line with its kind, reason and pt."""
+        return line_rows(self.changes)
 
     @cached_property
     def messages(self) -> DataFrame:
         return (self.classified.filter(F.col("kind") == "message")
-                .select("event_id", "path", "file", "line_no", "pt", "changes"))
+                .select("event_id", "path", "file", "line_no", "pt"))
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -58,15 +58,15 @@ class FeedFold:
 
     @cached_property
     def definitions(self) -> DataFrame:
-        return replay.definitions(self.messages)
+        return replay.definitions(self.changes)
 
     @cached_property
     def runner_entries(self) -> DataFrame:
-        return replay.runner_entries(self.definitions)
+        return replay.runner_entries(self.changes)
 
     @cached_property
     def ticks(self) -> DataFrame:
-        return replay.ticks(self.messages)
+        return replay.ticks(self.changes)
 
     @cached_property
     def message_counts(self) -> DataFrame:
@@ -103,6 +103,10 @@ class FeedFold:
         numbered = number_within_groups(msgs, ["event_id"], ["pt", "file", "line_no"])
         return numbered.select("event_id", "path", "line_no", "pt", "seq")
 
+    def release(self) -> None:
+        """Drop the cached changes."""
+        self.changes.unpersist()
+
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """The ``feed_lines`` table: ``path, line_no, value`` per landed line."""
@@ -222,7 +226,7 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
               ))
     report_path = os.path.join(side_dir, "report")
     report.write.mode("overwrite").parquet(report_path)
-    fold.classified.unpersist()
+    fold.release()
     return spark.read.parquet(report_path)
 
 
