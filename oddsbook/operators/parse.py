@@ -16,12 +16,12 @@ A line is
   entry without ltp);
 * otherwise a message.
 
-``parse_changes`` explodes every message into one row per element of its
-``mc`` list (a *change*), keeping the change's market definition and rate
-changes as VARIANT values; other lines, and messages with an empty ``mc``,
-keep a single row with a null ``mc_pos``.  That table is narrow and flat,
-so it caches well, and definitions, runners and ticks are cheap explodes of
-it (see ``oddsbook.operators.replay``).
+``parse_changes`` explodes every message into one row per rate change
+(``mc`` element, then ``rc`` entry), with the runner id and rate as plain
+columns and the change's market definition kept as a VARIANT on the
+change's first row.  That table is flat, so it caches well; ticks, lines and
+definitions are filters of it and runners one more explode (see
+``oddsbook.operators.replay``).
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from oddsbook.functions.columns import file_of, folder_of
 REJECT_REASONS = ("malformed", "missing_pt", "missing_mc", "missing_id", "missing_ltp")
 
 LINE_COLUMNS = ["event_id", "path", "file", "line_no", "kind", "reason", "pt"]
-CHANGE_COLUMNS = ["mc_pos", "market_id", "md", "rc"]
+
 
 
 def vget(v, path: str, type_: str) -> Column:
@@ -43,19 +43,32 @@ def vget(v, path: str, type_: str) -> Column:
     return F.try_variant_get(F.col(v) if isinstance(v, str) else v, path, type_)
 
 
+def _typed_changes(mc: Column) -> Column:
+    """The changes as ``array<struct<id, md: VARIANT, rc: array<struct<id, ltp>>>>``.
+
+    Each field is read once here; validation and the explodes then use the
+    typed values instead of reading the VARIANT again.
+    """
+    return F.transform(mc, lambda c: F.struct(
+        vget(c, "$.id", "string").alias("id"),
+        F.variant_get(c, "$.marketDefinition", "variant").alias("md"),
+        F.transform(vget(c, "$.rc", "array<variant>"), lambda e: F.struct(
+            vget(e, "$.id", "bigint").alias("id"),
+            vget(e, "$.ltp", "double").alias("ltp"))).alias("rc")))
+
+
 def _missing_id(mc: Column) -> Column:
-    return F.exists(mc, lambda c: vget(c, "$.id", "string").isNull() | F.exists(
-        vget(c, "$.rc", "array<variant>"), lambda e: vget(e, "$.id", "bigint").isNull()))
+    return F.exists(mc, lambda c: c["id"].isNull() | F.exists(c["rc"], lambda e: e["id"].isNull()))
 
 
 def _missing_ltp(mc: Column) -> Column:
-    return F.exists(mc, lambda c: F.exists(
-        vget(c, "$.rc", "array<variant>"), lambda e: vget(e, "$.ltp", "double").isNull()))
+    return F.exists(mc, lambda c: F.exists(c["rc"], lambda e: e["ltp"].isNull()))
 
 
 def classify_lines(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
     """One row per line: event_id, path, file, line_no, kind, reason, pt,
-    value and ``mc`` (the message's changes as VARIANT values).
+    value and ``mc`` (the message's changes: id, market definition as a
+    VARIANT, and rate changes as (id, ltp) pairs).
 
     ``value`` is the raw text: for rejects only (``keep_value='reject'``),
     for every line (``'all'``) or never (``'none'``).
@@ -74,7 +87,7 @@ def classify_lines(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
         "*",
         (v.isNotNull() & value.rlike(r"^\s*\{")).alias("_object"),
         F.schema_of_variant(F.variant_get(v, "$.pt", "variant")).alias("_pt_type"),
-        vget(v, "$.mc", "array<variant>").alias("_mc"),
+        _typed_changes(vget(v, "$.mc", "array<variant>")).alias("_mc"),
     )
     mc = F.col("_mc")
     reason = (F.when(F.col("_blank"), F.lit(None).cast("string"))
@@ -103,27 +116,38 @@ def classify_lines(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
 
 
 def parse_changes(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
-    """One row per change of every message (one row for any other line).
+    """One row per rate change of every message, flat.
 
+    Each change of ``mc`` is exploded, then each entry of its ``rc``; a
+    change without rate changes, and any line that is not a message (or a
+    message with an empty ``mc``), keeps one row with null positions.
     Columns: event_id, path, file, line_no, kind, reason, pt, value, mc_pos,
-    market_id, md (the market definition, VARIANT, null if none), rc (the
-    rate changes, ARRAY<VARIANT>).
+    market_id, rc_pos, runner_id, rate, md.  ``md`` (the change's market
+    definition, VARIANT) is set on the change's first row only, so each
+    definition appears once.
     """
     lines_ = classify_lines(lines, keep_value)
-    exploded = lines_.select(*LINE_COLUMNS, "value",
-                             F.posexplode_outer("mc").alias("mc_pos", "_c"))
-    c = F.col("_c")
-    md = F.variant_get(c, "$.marketDefinition", "variant")
-    return exploded.select(
+    changes = lines_.select(*LINE_COLUMNS, "value",
+                            F.posexplode_outer("mc").alias("mc_pos", "_c"))
+    md = F.col("_c.md")
+    changes = changes.select(
         *LINE_COLUMNS, "value", "mc_pos",
-        vget(c, "$.id", "string").alias("market_id"),
-        F.when(md.isNotNull() & ~F.is_variant_null(md), md).alias("md"),
-        vget(c, "$.rc", "array<variant>").alias("rc"))
+        F.col("_c.id").alias("market_id"),
+        F.when(md.isNotNull() & ~F.is_variant_null(md), md).alias("_md"),
+        F.col("_c.rc").alias("_rc"))
+    entries = changes.select("*", F.posexplode_outer("_rc").alias("rc_pos", "_e"))
+    first_of_change = F.col("rc_pos").isNull() | (F.col("rc_pos") == 0)
+    return entries.select(
+        *LINE_COLUMNS, "value", "mc_pos", "market_id", "rc_pos",
+        F.col("_e.id").alias("runner_id"),
+        F.col("_e.ltp").alias("rate"),
+        F.when(first_of_change, F.col("_md")).alias("md"))
 
 
 def line_rows(changes: DataFrame) -> DataFrame:
     """One row per line of a ``parse_changes`` table."""
-    first = F.col("mc_pos").isNull() | (F.col("mc_pos") == 0)
+    first = ((F.col("mc_pos").isNull() | (F.col("mc_pos") == 0))
+             & (F.col("rc_pos").isNull() | (F.col("rc_pos") == 0)))
     return changes.filter(first).select(*LINE_COLUMNS, "value")
 
 

@@ -104,14 +104,12 @@ def runner_entries(changes: DataFrame) -> DataFrame:
 
 def ticks(changes: DataFrame) -> DataFrame:
     """One row per rate-change entry of every change, before admission."""
-    rows = changes.filter(F.col("rc").isNotNull()).select(
-        "event_id", "path", "file", "line_no", "pt", "mc_pos", "market_id",
-        F.posexplode("rc").alias("rc_pos", "_e"))
+    rows = changes.filter(F.col("rc_pos").isNotNull())
     return rows.select(
         "event_id", "path", "file", "line_no", "pt", "mc_pos", "rc_pos", "market_id",
-        vget("_e", "$.id", "bigint").alias("runner_id"),
-        instance_key("market_id", vget("_e", "$.id", "bigint")).alias("instance_id"),
-        vget("_e", "$.ltp", "double").alias("rate"),
+        "runner_id",
+        instance_key("market_id", "runner_id").alias("instance_id"),
+        "rate",
         epoch_ms_to_second("pt").alias("ts"),
         replay_key(TICK_STEP, "rc_pos").alias("replay_key"),
     )
