@@ -26,6 +26,7 @@ definitions are filters of it and runners one more explode (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,14 +152,27 @@ def line_rows(changes: DataFrame) -> DataFrame:
     return changes.filter(first).select(*LINE_COLUMNS, "value")
 
 
+def line_table(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
+    """One row per line (event_id, path, file, line_no, kind, reason, pt,
+    value), cached.
+
+    Filters on ``kind`` are applied to this cached table: a filter placed
+    directly over the parse would be pushed below it, and the optimizer
+    would then evaluate the parse once for the filter and again for the
+    columns.
+    """
+    return (classify_lines(lines, keep_value).select(*LINE_COLUMNS, "value")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def parse_messages(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """Messages only: ``event_id, path, file, line_no, pt[, value]``."""
-    rows = classify_lines(lines, "all" if keep_value else "none")
+    rows = line_table(lines, "all" if keep_value else "none")
     cols = ["event_id", "path", "file", "line_no", "pt"] + (["value"] if keep_value else [])
     return rows.filter(F.col("kind") == "message").select(*cols)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with their reason: ``path, line_no, reason, value``."""
-    return (classify_lines(lines).filter(F.col("kind") == "reject")
+    return (line_table(lines).filter(F.col("kind") == "reject")
             .select("path", "line_no", "reason", "value"))

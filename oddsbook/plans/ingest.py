@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from oddsbook.functions.columns import folder_of
 from oddsbook.operators import normalize, replay
-from oddsbook.operators.parse import classify_lines, line_rows, parse_changes
+from oddsbook.operators.parse import line_rows, parse_changes, parse_messages, rejects
 from oddsbook.operators.sequence import number_within_groups
 from oddsbook.session import new_run_dir
 from oddsbook.sources.tables import Repository, read_table
@@ -103,10 +103,7 @@ class FeedFold:
         Needs only each line's kind and pt, so it classifies the lines
         without exploding their changes.
         """
-        msgs = (classify_lines(self.lines, keep_value="none")
-                .filter(F.col("kind") == "message")
-                .select("event_id", "path", "file", "line_no", "pt")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        msgs = parse_messages(self.lines)
         numbered = number_within_groups(msgs, ["event_id"], ["pt", "file", "line_no"])
         return numbered.select("event_id", "path", "line_no", "pt", "seq")
 
@@ -148,14 +145,12 @@ def ingest_orphan_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines that are not usable messages, each with a reason."""
-    lines = classify_lines(read_feed_lines(spark, root))
-    return lines.filter(F.col("kind") == "reject").select("path", "line_no", "reason", "value")
+    return rejects(read_feed_lines(spark, root))
 
 
 def message_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per folder, repeats included (classifies lines only)."""
-    lines = classify_lines(read_feed_lines(spark, root), keep_value="none")
-    return normalize.message_counts(lines.filter(F.col("kind") == "message"))
+    return normalize.message_counts(parse_messages(read_feed_lines(spark, root)))
 
 
 def event_timeline(spark: SparkSession, root: str) -> DataFrame:
