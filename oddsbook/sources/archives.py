@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import bz2
 import io
+import os
 import tarfile
 from collections.abc import Iterator
 
@@ -125,6 +126,11 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     files = (spark.read.option("recursiveFileLookup", "true")
              .text(root, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
+    return _split_files(files)
+
+
+def _split_files(files: DataFrame) -> DataFrame:
+    """``(file_path, value)`` of whole files to ``(path, line_no, value)``."""
     # Landed files sit exactly two levels down: <event id>/<file>.
     rel = F.regexp_replace(
         F.regexp_extract(F.url_decode(F.col("file_path")), r"([^/]+/[^/]+)$", 1), r"\.bz2$", "")
@@ -133,3 +139,23 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     return (files.select(rel.alias("path"), F.posexplode(lines).alias("pos", "value"))
             .select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "value"))
+
+
+def read_landed_paths(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """Lines of the named landed files ``<root>/<event id>/<file>``.
+
+    A path that landed compressed is found under its ``.bz2`` name; paths
+    that do not exist are skipped.  Only these files are read.
+    """
+    existing = []
+    for rel in paths:
+        for candidate in (f"{root.rstrip('/')}/{rel}", f"{root.rstrip('/')}/{rel}{COMPRESSED_SUFFIX}"):
+            local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
+            if "://" in candidate or os.path.exists(local):
+                existing.append(candidate)
+                break
+    if not existing:
+        return spark.createDataFrame([], LINES_SCHEMA)
+    files = (spark.read.option("ignoreMissingFiles", "true").text(existing, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
+    return _split_files(files)
