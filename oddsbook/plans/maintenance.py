@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from oddsbook.session import new_run_dir
 from oddsbook.sources.tables import REPOSITORY_TABLES, Repository, committed_only, open_repository

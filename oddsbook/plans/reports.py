@@ -314,6 +314,35 @@ def team_recent_form(spark: SparkSession, root, before: str = DEFAULT_AS_OF) ->
             .select("team", "played", "last_date", form.alias("form")))
 
 
+# Width of the time buckets of the liquidity profile, in minutes.
+PROFILE_BUCKET_MINUTES = 15
+
+
+def market_liquidity_profile(spark: SparkSession, root,
+                             bucket_minutes: int = PROFILE_BUCKET_MINUTES) -> DataFrame:
+    """Trading intensity around the scheduled start, per market type.
+
+    Every committed rate row of an instance with a scheduled start falls in
+    the bucket ``floor(minutes from market_time / bucket) * bucket`` (negative
+    before the start).  Per market type and bucket: rate rows, distinct
+    instances and distinct markets that traded.  Thin markets show up as
+    low counts close to the start.
+    """
+    repo = _repo(spark, root)
+    inst = (repo.instances().filter(F.col("market_time").isNotNull())
+            .select("event_id", "instance_id", "market_id", "market_type", "market_time")
+            .dropDuplicates(["event_id", "instance_id"]))
+    rows = repo.rates().select("event_id", "instance_id", "ts").join(
+        inst, ["event_id", "instance_id"])
+    seconds = F.timestamp_diff("SECOND", F.col("market_time"), F.col("ts"))
+    bucket = (F.floor(seconds / F.lit(60 * bucket_minutes)) * bucket_minutes).cast("int")
+    return (rows.withColumn("offset_minutes", bucket)
+            .groupBy("market_type", "offset_minutes").agg(
+                _count().alias("rate_rows"),
+                F.countDistinct("instance_id").alias("instances"),
+                F.countDistinct("market_id").alias("markets")))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------
 # The same reports written directly over the repository tables.  Start
 # rates are found per second first (lowest rate of each second), then the
@@ -527,3 +556,14 @@ SELECT team, count(*) AS played, max(event_date) AS last_date,
        string_agg(r, '' ORDER BY k) FILTER (WHERE k <= 5) AS form
 FROM ranked GROUP BY team
 """
+
+MARKET_LIQUIDITY_PROFILE_SQL = COMMITTED_CTE + f"""
+SELECT mi.market_type,
+       CAST(floor(date_diff('second', mi.market_time, ir.ts) / {60 * PROFILE_BUCKET_MINUTES})
+            * {PROFILE_BUCKET_MINUTES} AS INTEGER) AS offset_minutes,
+       count(*) AS rate_rows, count(DISTINCT ir.instance_id) AS instances,
+       count(DISTINCT mi.market_id) AS markets
+FROM ir JOIN mi ON mi.event_id = ir.event_id AND mi.instance_id = ir.instance_id
+WHERE mi.market_time IS NOT NULL
+GROUP BY ALL
+"""
