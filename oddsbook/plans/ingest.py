@@ -78,7 +78,10 @@ class FeedFold:
 
     @cached_property
     def marked_ticks(self) -> DataFrame:
-        return normalize.admit_ticks(self.ticks, self.states)
+        """Ticks with their admission flag (persisted: rates, orphans and
+        tick spans all read it)."""
+        return (normalize.admit_ticks(self.ticks, self.states)
+                .persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -108,7 +111,8 @@ class FeedFold:
         return numbered.select("event_id", "path", "line_no", "pt", "seq")
 
     def release(self) -> None:
-        """Drop the cached changes."""
+        """Drop the cached tables."""
+        self.marked_ticks.unpersist()
         self.changes.unpersist()
 
 

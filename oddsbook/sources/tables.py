@@ -155,6 +155,18 @@ def committed_only(children: DataFrame, events: DataFrame) -> DataFrame:
     return children.join(keys, ["event_id", "load_id"], "left_semi").select(*children.columns)
 
 
+def register_views(repo: Repository, committed: bool = True) -> None:
+    """Register the repository tables as temporary views for Spark SQL.
+
+    With ``committed`` the instance and rate views hold committed rows only.
+    Queries can then take values as named parameters, never pasted into the
+    text: ``spark.sql("... WHERE event_name ILIKE :pattern", args={...})``.
+    """
+    repo.events().createOrReplaceTempView("match_event")
+    repo.instances(committed).createOrReplaceTempView("market_instance")
+    repo.rates(committed).createOrReplaceTempView("instance_rate")
+
+
 def open_repository(spark: SparkSession, root: str) -> Repository:
     """The repository stored under ``root`` (read only)."""
     return Repository(spark, [root])
