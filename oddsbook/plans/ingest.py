@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from oddsbook.functions.columns import folder_of
 from oddsbook.operators import normalize, replay
 from oddsbook.operators.parse import line_rows, parse_changes, parse_messages, rejects
+from oddsbook.operators.joins import join_small
 from oddsbook.operators.sequence import number_within_groups
 from oddsbook.session import new_run_dir
 from oddsbook.sources.tables import Repository, read_table
@@ -169,10 +170,19 @@ def new_load_id() -> int:
     return int(time.time() * 1000) * 1000 + random.randrange(1000)
 
 
-def pending_lines(lines: DataFrame, repo: Repository) -> DataFrame:
-    """Lines of folders that have no event row in the repository yet."""
-    loaded = repo.events().select(F.col("event_id").alias("_loaded")).distinct()
-    return lines.join(loaded, folder_of("path") == F.col("_loaded"), "left_anti")
+def pending_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Lines of folders that have no event row in ``loaded`` yet.
+
+    The anti join runs on the folder list (one row per folder), not on the
+    lines; the lines are then semi-joined to the pending folders, which are
+    broadcast when their count is proven small, so the raw lines are not
+    shuffled just to be filtered.
+    """
+    keyed = lines.withColumn("_folder", folder_of("path"))
+    folders = keyed.select("_folder").distinct()
+    done = loaded.select(F.col("event_id").alias("_folder")).distinct()
+    pending = folders.join(done, "_folder", "left_anti")
+    return join_small(keyed, pending, "_folder", "left_semi").drop("_folder")
 
 
 def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
@@ -193,9 +203,7 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
     load_id = load_id if load_id is not None else new_load_id()
     if loaded is None:
         loaded = repo.events()
-    skip = loaded.select(F.col("event_id").alias("_loaded")).distinct()
-    pending = lines.join(skip, folder_of("path") == F.col("_loaded"), "left_anti")
-    fold = FeedFold(pending)
+    fold = FeedFold(pending_lines(lines, loaded))
     lid = F.lit(load_id).cast("long")
 
     repo.append("market_instance", fold.instances.withColumn("load_id", lid), batch)
