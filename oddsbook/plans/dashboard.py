@@ -34,12 +34,17 @@ def _is_match_odds(col: str = "market_type"):
     return F.lower(F.col(col)) == F.lit("match_odds")
 
 
+def _picker_names(repo: Repository) -> DataFrame:
+    """Distinct match-odds runner names, case folded (``_folded``), unsorted."""
+    inst = repo.instances()
+    return (inst.filter(_is_match_odds() & F.col("instance_name").isNotNull())
+            .groupBy(F.lower("instance_name").alias("_folded"))
+            .agg(F.min("instance_name").alias("instance_name")))
+
+
 def team_names(spark: SparkSession, root) -> DataFrame:
     """Distinct runner names of match-odds markets, case folded, sorted."""
-    inst = _repo(spark, root).instances()
-    names = (inst.filter(_is_match_odds() & F.col("instance_name").isNotNull())
-             .groupBy(F.lower("instance_name").alias("_folded"))
-             .agg(F.min("instance_name").alias("instance_name")))
+    names = _picker_names(_repo(spark, root))
     return names.orderBy("_folded", "instance_name").select("instance_name")
 
 
@@ -142,8 +147,8 @@ def peak_rates_all_teams(spark: SparkSession, root, cap: float = DEFAULT_CAP) ->
     event cross product is formed.
     """
     repo = _repo(spark, root)
-    teams = team_names(spark, repo).select(
-        F.col("instance_name").alias("team"), F.lower("instance_name").alias("needle"))
+    teams = _picker_names(repo).select(
+        F.col("instance_name").alias("team"), F.col("_folded").alias("needle"))
     events = repo.events().select("event_id", F.lower("event_name").alias("name"))
     # Every prefix and suffix of each event name, as join keys.
     lengths = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
