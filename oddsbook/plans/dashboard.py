@@ -150,8 +150,9 @@ def peak_rates_all_teams(spark: SparkSession, root, cap: float = DEFAULT_CAP) ->
     teams = _picker_names(repo).select(
         F.col("instance_name").alias("team"), F.col("_folded").alias("needle"))
     events = repo.events().select("event_id", F.lower("event_name").alias("name"))
-    # Every prefix and suffix of each event name, as join keys.
-    lengths = F.sequence(F.lit(1), F.greatest(F.length("name"), F.lit(1)))
+    # Every prefix and suffix of each event name, the empty one included
+    # (an empty team name starts every name), as join keys.
+    lengths = F.sequence(F.lit(0), F.length("name"))
     affixes = events.select(
         "event_id", "name", F.explode(lengths).alias("k")
     ).select("event_id", F.array_distinct(F.array(
