@@ -159,3 +159,14 @@ def read_landed_paths(spark: SparkSession, root: str, paths: list[str]) -> DataF
     files = (spark.read.option("ignoreMissingFiles", "true").text(existing, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
     return _split_files(files)
+
+
+def merge_feeds(*feeds: DataFrame) -> DataFrame:
+    """All lines of several feed sources (archives, landed files, tables),
+    as one ``path, line_no, value`` DataFrame; repeated lines are kept."""
+    if not feeds:
+        raise ValueError("merge_feeds needs at least one feed")
+    merged = feeds[0].select("path", "line_no", "value")
+    for feed in feeds[1:]:
+        merged = merged.unionByName(feed.select("path", "line_no", "value"))
+    return merged

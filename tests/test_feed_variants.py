@@ -138,6 +138,17 @@ def test_archives_give_the_same_lines_and_skip_junk(spark, scratch):
     assert got == sorted(lines_rows(GOLDEN_FILES))
 
 
+def test_merged_sources_fold_like_one_feed(spark, scratch):
+    from oddsbook.sources.archives import merge_feeds
+
+    landed = os.path.join(scratch, "landed")
+    _write_landed(landed, {k: v for k, v in GOLDEN_FILES.items() if k.startswith("100/")},
+                  compress=True)
+    rest = lines_frame(spark, {k: v for k, v in GOLDEN_FILES.items() if not k.startswith("100/")})
+    merged = merge_feeds(read_landed_files(spark, landed), rest)
+    assert _rates(ingest.FeedFold(merged)) == _rates(ingest.FeedFold(lines_frame(spark, GOLDEN_FILES)))
+
+
 def test_store_listing_skips_junk(spark):
     files = spark.createDataFrame(
         [(".DS_Store", 10), ("100/", 0), ("100/1.10", 500), ("100/.DS_Store", 6),
