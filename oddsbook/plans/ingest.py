@@ -34,6 +34,7 @@ class FeedFold:
     """Everything ingest derives from one set of feed lines."""
 
     lines: DataFrame
+    reuse_ticks: bool = False
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -79,10 +80,18 @@ class FeedFold:
 
     @cached_property
     def marked_ticks(self) -> DataFrame:
-        """Ticks with their admission flag (persisted: rates, orphans and
-        tick spans all read it)."""
-        return (normalize.admit_ticks(self.ticks, self.states)
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        """Ticks with their admission flag, as flat columns.
+
+        With ``reuse_ticks`` (a load, where rates, orphans and tick spans
+        all read it) the result is persisted so the admission join runs
+        once.
+        """
+        marked = normalize.admit_ticks(self.ticks, self.states).select(
+            "event_id", "path", "line_no", "rc_pos", "instance_id", "pt", "rate", "ts",
+            "admitted")
+        if self.reuse_ticks:
+            marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+        return marked
 
     @cached_property
     def events(self) -> DataFrame:
@@ -203,7 +212,7 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
     load_id = load_id if load_id is not None else new_load_id()
     if loaded is None:
         loaded = repo.events()
-    fold = FeedFold(pending_lines(lines, loaded))
+    fold = FeedFold(pending_lines(lines, loaded), reuse_ticks=True)
     lid = F.lit(load_id).cast("long")
 
     repo.append("market_instance", fold.instances.withColumn("load_id", lid), batch)
