@@ -34,8 +34,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .filter(F.col("src") != F.col("dst"))
             .distinct()
-            .checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    # The edges and starting labels have short lineage: caching suffices.
+    # The labels of later rounds are checkpointed as their lineage grows.
+    labels = (nodes.select("node", F.col("node").alias("label")).distinct()
+              .persist(StorageLevel.MEMORY_AND_DISK))
     for round_no in range(1, MAX_ROUNDS + 1):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
