@@ -233,7 +233,7 @@ def failed_load_leftovers(spark: SparkSession, root) -> DataFrame:
                     F.coalesce("committed", F.lit(False)).alias("committed")))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- the answers as DuckDB statements ------------------------------------
 # The same answers written directly over the three repository tables, with
 # the default parameters above.
 

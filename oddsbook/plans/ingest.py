@@ -267,7 +267,7 @@ def load_feed_batch(spark: SparkSession, root: str, target: str | None = None) -
                      report_dir=os.path.join(target, "_load_reports", str(time.time_ns())))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- the answers as DuckDB statements ------------------------------------
 # Independent statements of what the feed jobs above return, written
 # directly over the ``feed_lines`` table with DuckDB's JSON functions.  They
 # test admission with an EXISTS over all earlier definitions, unlike the

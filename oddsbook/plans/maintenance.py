@@ -84,7 +84,7 @@ def publish_repository_jdbc(spark: SparkSession, root: str, url: str,
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- the answers as DuckDB statements ------------------------------------
 
 COMPACT_REPOSITORY_SQL = """
 SELECT 'match_event' AS table_name, count(*) AS rows_before, count(*) AS rows_after FROM match_event

@@ -343,7 +343,7 @@ def market_liquidity_profile(spark: SparkSession, root,
                 F.countDistinct("market_id").alias("markets")))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- the answers as DuckDB statements ------------------------------------
 # The same reports written directly over the repository tables.  Start
 # rates are found per second first (lowest rate of each second), then the
 # latest second not after the scheduled start.

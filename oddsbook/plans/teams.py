@@ -37,7 +37,7 @@ def opponent_components(spark: SparkSession, root) -> DataFrame:
             .select(F.col("node").alias("team"), "component", "component_size"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------
+# --- the answers as DuckDB statements ------------------------------------
 # Components by a recursive walk over all pairs of teams in one market.
 
 OPPONENT_COMPONENTS_SQL = f"""
