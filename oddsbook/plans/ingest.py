@@ -196,17 +196,17 @@ def pending_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
               report_dir: str | None = None, batch: int | None = None,
-              loaded: DataFrame | None = None) -> DataFrame:
+              attempt: str | None = None, loaded: DataFrame | None = None) -> DataFrame:
     """Load the feed's pending folders into ``repo``; return a per-folder report.
 
     Writes instance and rate rows, then event rows, all under one fresh
     ``load_id``.  Folders already loaded (``loaded``: a DataFrame with
     ``event_id``; default all event rows of ``repo``) are skipped, so a
     rerun, or a retry after a failed attempt, leaves the committed rows
-    unchanged.  With ``batch`` every write replaces that micro-batch's
-    partition, which makes a re-run micro-batch idempotent.  The report has
-    one row per folder read: has_definition, message_count and the number of
-    instance, rate, orphan and reject rows of this load.
+    unchanged.  With ``batch`` and ``attempt`` the rows go to that
+    micro-batch attempt's folders.  The report has one row per folder read:
+    has_definition, message_count and the number of instance, rate, orphan
+    and reject rows of this load.  ``report_dir`` must be a new folder.
     """
     spark = lines.sparkSession
     load_id = load_id if load_id is not None else new_load_id()
@@ -214,18 +214,17 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
         loaded = repo.events()
     fold = FeedFold(pending_lines(lines, loaded), reuse_ticks=True)
     lid = F.lit(load_id).cast("long")
-
-    repo.append("market_instance", fold.instances.withColumn("load_id", lid), batch)
-    repo.append("instance_rate", fold.rates.withColumn("load_id", lid), batch)
     side_dir = report_dir or new_run_dir(spark, f"load-{load_id}")
-    fold.orphans.write.mode("overwrite").parquet(os.path.join(side_dir, "orphan_ticks"))
-    fold.rejects.write.mode("overwrite").parquet(os.path.join(side_dir, "rejects"))
-    repo.append("match_event", fold.events.withColumn("load_id", lid), batch)
 
-    written_instances = repo.table("market_instance").filter(F.col("load_id") == lid)
-    written_rates = repo.table("instance_rate").filter(F.col("load_id") == lid)
-    orphans = spark.read.parquet(os.path.join(side_dir, "orphan_ticks"))
+    instances = fold.instances.persist(StorageLevel.MEMORY_AND_DISK)
+    rates = fold.rates.persist(StorageLevel.MEMORY_AND_DISK)
+    repo.append("market_instance", instances.withColumn("load_id", lid), batch, attempt)
+    repo.append("instance_rate", rates.withColumn("load_id", lid), batch, attempt)
+    fold.orphans.write.mode("errorifexists").parquet(os.path.join(side_dir, "orphan_ticks"))
+    fold.rejects.write.mode("errorifexists").parquet(os.path.join(side_dir, "rejects"))
+    repo.append("match_event", fold.events.withColumn("load_id", lid), batch, attempt)
 
+    orphans = spark.read.parquet(os.path.join(side_dir, "orphan_ticks"))
     folders = fold.classified.groupBy("event_id").agg(
         F.count_if(F.col("kind") == "message").alias("message_count"),
         F.count_if(F.col("kind") == "reject").alias("reject_count"))
@@ -237,8 +236,8 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
 
     report = (folders
               .join(with_defs, "event_id", "left")
-              .join(per_folder(written_instances, "instance_count"), "event_id", "left")
-              .join(per_folder(written_rates, "rate_count"), "event_id", "left")
+              .join(per_folder(instances, "instance_count"), "event_id", "left")
+              .join(per_folder(rates, "rate_count"), "event_id", "left")
               .join(per_folder(orphans, "orphan_count"), "event_id", "left")
               .select(
                   "event_id",
@@ -250,7 +249,9 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
                   F.col("reject_count").cast("long"),
               ))
     report_path = os.path.join(side_dir, "report")
-    report.write.mode("overwrite").parquet(report_path)
+    report.write.mode("errorifexists").parquet(report_path)
+    instances.unpersist()
+    rates.unpersist()
     fold.release()
     return spark.read.parquet(report_path)
 

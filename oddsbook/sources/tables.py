@@ -14,6 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsbook.sources.commits import (ATTEMPT_COLUMN, BATCH_COLUMN, attempt_folder, keep_committed,
+                                      read_or_none)
+
 # The repository's three tables, in the order they are written by a load:
 # child rows first, the event row last (it marks the load as committed).
 REPOSITORY_TABLES = ("market_instance", "instance_rate", "match_event")
@@ -96,14 +99,25 @@ class Repository:
         return roots
 
     def table(self, name: str) -> DataFrame:
-        """All rows of a repository table, committed or not."""
+        """All rows of a repository table, committed or not.
+
+        A root written by micro-batches holds attempt folders; only the
+        committed attempt of each batch is read from it.
+        """
         schema = REPOSITORY_SCHEMAS[name]
-        paths = [p for p in (table_path(r, name) for r in self._roots()) if p]
-        if not paths:
+        parts = []
+        for root in self._roots():
+            path = table_path(root, name)
+            if path is None:
+                continue
+            # Each root is read on its own: a root written by micro-batches
+            # has partitions that another root's layout does not share.
+            rows = self.spark.read.parquet(path)
+            if BATCH_COLUMN in rows.columns and ATTEMPT_COLUMN in rows.columns:
+                rows = keep_committed(rows, root)
+            parts.append(_conform(rows, schema))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        # Each root is read on its own: a root written by micro-batches has
-        # batch partitions that another root's layout does not share.
-        parts = [_conform(self.spark.read.parquet(p), schema) for p in paths]
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
@@ -120,12 +134,14 @@ class Repository:
         df = self.table("instance_rate")
         return committed_only(df, self.events()) if committed else df
 
-    def append(self, name: str, df: DataFrame, batch: int | None = None) -> None:
+    def append(self, name: str, df: DataFrame, batch: int | None = None,
+               attempt: str | None = None) -> None:
         """Append rows to a table of the write root.
 
-        With ``batch`` the rows replace the table's ``batch=<n>`` partition
-        instead, so re-running the same micro-batch writes the same rows
-        once; a write root is used either with batches or without.
+        With ``batch`` and ``attempt`` the rows go to that micro-batch
+        attempt's own folder; they are read once the attempt is committed
+        (see ``oddsbook.sources.commits``).  A write root is used either
+        with micro-batches or without.
         """
         if not self.write_root:
             raise ValueError("this repository has no write root")
@@ -134,14 +150,15 @@ class Repository:
         if batch is None:
             out.write.mode("append").parquet(path)
         else:
-            out.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch}"))
+            out.write.mode("errorifexists").parquet(attempt_folder(path, batch, attempt))
 
     def written_events(self, before_batch: int) -> DataFrame:
-        """Event rows of the write root from batches before ``before_batch``."""
+        """Committed event rows of the write root from batches before ``before_batch``."""
         path = table_path(self.write_root, "match_event") if self.write_root else None
-        if path is None:
+        rows = read_or_none(self.spark, path) if path else None
+        if rows is None:
             return self.spark.createDataFrame([], REPOSITORY_SCHEMAS["match_event"])
-        rows = self.spark.read.parquet(path).filter(F.col("batch") < before_batch)
+        rows = keep_committed(rows, self.write_root).filter(F.col(BATCH_COLUMN) < before_batch)
         return _conform(rows, REPOSITORY_SCHEMAS["match_event"])
 
 
