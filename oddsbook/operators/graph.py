@@ -4,8 +4,8 @@ Min-label propagation with pointer jumping: every node starts labelled with
 itself; each round a node takes the smallest label among itself and its
 neighbours, then jumps to its label's label.  Rounds stop when no label
 changes.  Each round is a join and an aggregation; lineage is cut with a
-reliable checkpoint every few rounds so a long run neither re-plans a
-growing plan nor loses work when an executor goes away.
+reliable checkpoint every round, so the plan never grows and no work is
+lost when an executor goes away.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from oddsbook.session import work_dir
 
-# Rounds between checkpoints of the labels.
-CHECKPOINT_EVERY = 3
 # Hard stop; a connected graph converges within about log(diameter) rounds
 # with pointer jumping, far below this.
 MAX_ROUNDS = 200
@@ -36,10 +34,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .distinct()
             .persist(StorageLevel.MEMORY_AND_DISK))
     # The edges and starting labels have short lineage: caching suffices.
-    # The labels of later rounds are checkpointed as their lineage grows.
     labels = (nodes.select("node", F.col("node").alias("label")).distinct()
               .persist(StorageLevel.MEMORY_AND_DISK))
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for _ in range(MAX_ROUNDS):
         offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
                   .select(F.col("dst").alias("node"), "label"))
         best = (labels.unionByName(offers).groupBy("node")
@@ -49,10 +46,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                   .select(F.col("a.node").alias("node"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                           .alias("label")))
-        if round_no % CHECKPOINT_EVERY == 0:
-            jumped = jumped.checkpoint()
-        else:
-            jumped = jumped.persist(StorageLevel.MEMORY_AND_DISK)
+        # Each round reads the previous labels twice (propagation and the
+        # jump), so an uncut plan would double every round: cut it here.
+        jumped = jumped.checkpoint()
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
