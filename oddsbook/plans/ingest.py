@@ -1,6 +1,6 @@
 """Batch ingest: landed feed lines to repository rows.
 
-``fold_feed`` parses the lines once and keeps the parsed rows (persisted,
+``FeedFold`` parses the lines once and keeps the parsed rows (persisted,
 recomputed from the source if an executor is lost); every output -- events,
 market instances, rate rows, orphan ticks, rejects, message counts -- is
 derived from them.  ``load_feed`` appends a load to a repository: instance
@@ -38,9 +38,10 @@ class FeedFold:
 
     @cached_property
     def changes(self) -> DataFrame:
-        """One row per change of every message, one per other line
-        (persisted; recomputed from the source if an executor is lost).
-        Raw text is kept only for rejects."""
+        """One row per rate change of every message (one per change without
+        rate changes, one per other line); persisted, and recomputed from
+        the source if an executor is lost.  Raw text is kept for rejects
+        only."""
         return parse_changes(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
