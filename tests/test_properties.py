@@ -118,3 +118,16 @@ def test_timeline_is_the_same_for_any_split(spark):
     left = sorted((r.event_id, r.seq, r.pt) for r in a.select(*key, "pt").collect())
     right = sorted((r.event_id, r.seq, r.pt) for r in b.select(*key, "pt").collect())
     assert left == right
+
+
+def test_size_checked_join_gives_the_same_rows_both_ways(spark):
+    from oddsbook.operators.joins import fits_broadcast, join_small
+
+    big = spark.range(0, 5000).withColumn("k", F.col("id") % 37)
+    small = spark.range(0, 20).withColumnRenamed("id", "k").withColumn("w", F.col("k") * 2)
+    assert fits_broadcast(small, 20) and not fits_broadcast(small, 19)
+    for how in ("inner", "left_semi", "left_anti", "left"):
+        broadcast = join_small(big, small, "k", how, max_rows=100)
+        shuffled = join_small(big, small, "k", how, max_rows=0)
+        assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
