@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.functions.columns import folder_of
+from oddsbook.functions.columns import file_of, folder_of
 from oddsbook.operators import normalize, replay
 from oddsbook.operators.parse import line_rows, parse_changes, parse_messages, rejects
 from oddsbook.operators.joins import join_small
@@ -36,13 +36,22 @@ class FeedFold:
     lines: DataFrame
     reuse_ticks: bool = False
 
+    @cached_property
+    def _cached_changes(self) -> DataFrame:
+        # Folder and file name are cheap to derive from the path again, so
+        # they are left out of the cache.
+        return (parse_changes(self.lines).drop("event_id", "file")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
     @cached_property
     def changes(self) -> DataFrame:
         """One row per rate change of every message (one per change without
         rate changes, one per other line); persisted, and recomputed from
         the source if an executor is lost.  Raw text is kept for rejects
         only."""
-        return parse_changes(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        return (self._cached_changes
+                .withColumn("event_id", folder_of("path"))
+                .withColumn("file", file_of("path")))
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -124,7 +133,7 @@ class FeedFold:
     def release(self) -> None:
         """Drop the cached tables."""
         self.marked_ticks.unpersist()
-        self.changes.unpersist()
+        self._cached_changes.unpersist()
 
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
