@@ -154,15 +154,17 @@ def line_rows(changes: DataFrame) -> DataFrame:
 
 def line_table(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
     """One row per line (event_id, path, file, line_no, kind, reason, pt,
-    value), cached.
+    value, change_count), cached.
 
     Filters on ``kind`` are applied to this cached table: a filter placed
     directly over the parse would be pushed below it, and the optimizer
     would then evaluate the parse once for the filter and again for the
     columns.
     """
-    return (classify_lines(lines, keep_value).select(*LINE_COLUMNS, "value")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    counted = classify_lines(lines, keep_value).select(
+        *LINE_COLUMNS, "value",
+        F.when(F.col("kind") == "message", F.size("mc")).cast("int").alias("change_count"))
+    return counted.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def parse_messages(lines: DataFrame, keep_value: bool = False) -> DataFrame:

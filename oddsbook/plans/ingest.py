@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from oddsbook.functions.columns import file_of, folder_of
 from oddsbook.operators import normalize, replay
-from oddsbook.operators.parse import line_rows, parse_changes, parse_messages, rejects
+from oddsbook.operators.parse import line_rows, line_table, parse_changes, parse_messages, rejects
 from oddsbook.operators.joins import join_small
 from oddsbook.operators.sequence import number_within_groups
 from oddsbook.session import new_run_dir
@@ -177,6 +177,15 @@ def message_counts(spark: SparkSession, root: str) -> DataFrame:
     return normalize.message_counts(parse_messages(read_feed_lines(spark, root)))
 
 
+def parse_feed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid message of the feed: folder, position, publish time and
+    number of market changes.  Repeated lines give repeated rows; rejects
+    and blank lines are left out."""
+    lines = line_table(read_feed_lines(spark, root), keep_value="none")
+    return (lines.filter(F.col("kind") == "message")
+            .select("event_id", "path", "line_no", "pt", "change_count"))
+
+
 def event_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every message numbered in its folder's replay order."""
     return fold_table(spark, root).timeline()
@@ -398,6 +407,11 @@ MESSAGE_COUNTS_SQL = FEED_MESSAGES_CTE + """
 SELECT event_id, count(*) AS message_count FROM messages GROUP BY event_id
 """
 
+PARSE_FEED_MESSAGES_SQL = FEED_MESSAGES_CTE + """
+SELECT event_id, path, line_no, pt, CAST(json_array_length(doc, '$.mc') AS INTEGER) AS change_count
+FROM messages
+"""
+
 EVENT_TIMELINE_SQL = FEED_MESSAGES_CTE + """
 SELECT event_id, path, line_no, pt,
        row_number() OVER (PARTITION BY event_id ORDER BY pt, file, line_no) AS seq
