@@ -174,3 +174,19 @@ def test_settlement(spark, golden_repo):
     assert rows[2] == ("LOSER", Decimal("0.0000"), Decimal("-100.0000"))
     assert rows[3] == ("REMOVED", None, None)
     assert rows[4] == (None, None, None)
+
+
+def test_series_equal_a_grouping_of_the_peak_rows(spark, odd_dir):
+    peaks = dashboard.peak_rates(spark, odd_dir).collect()
+    expected = {}
+    for r in peaks:
+        expected.setdefault(r.instance_name, []).append(
+            (r.ts, r.instance_id, r.rate, r.event_name, r.result))
+    order = sorted(expected, key=lambda name: min((p[0], p[1]) for p in expected[name]))
+    got = dashboard.peak_series(spark, odd_dir).collect()
+    assert {r.instance_name for r in got} == set(expected)
+    for r in got:
+        points = [tuple(p) for p in r.points]
+        assert points == sorted(expected[r.instance_name])
+        assert r.point_count == len(points)
+        assert r.series_order == order.index(r.instance_name) + 1
