@@ -111,7 +111,12 @@ def peak_rates(spark: SparkSession, root, team: str = DEFAULT_TEAM,
 
 def peak_series(spark: SparkSession, root, team: str = DEFAULT_TEAM,
                 market_type: str = DEFAULT_MARKET_TYPE, cap: float = DEFAULT_CAP) -> DataFrame:
-    """Peak rows split into one time series per runner name (case kept)."""
+    """Peak rows split into one time series per runner name (case kept).
+
+    Series are numbered by their first point over one ordered window; it
+    holds one row per runner name of one team's matches, so it stays small
+    however large the repository grows.
+    """
     peaks = peak_rates(spark, root, team, market_type, cap)
     point = F.struct("ts", "instance_id", "rate", "event_name", "result")
     series = peaks.groupBy("instance_name").agg(
