@@ -209,7 +209,9 @@ def pending_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     keyed = lines.withColumn("_folder", folder_of("path"))
     folders = keyed.select("_folder").distinct()
     done = loaded.select(F.col("event_id").alias("_folder")).distinct()
-    pending = folders.join(done, "_folder", "left_anti")
+    # One row per folder: cached, so the size check and the join share one
+    # scan of the paths.
+    pending = folders.join(done, "_folder", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     return join_small(keyed, pending, "_folder", "left_semi").drop("_folder")
 
 
