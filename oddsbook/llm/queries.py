@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddsbook.llm import sentencepiece_bpe, token_store
+from oddsbook.llm import sentencepiece_bpe, token_store, warc
 from oddsbook.session import new_run_dir
 
 
@@ -33,3 +34,10 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     shards = token_store.write_shards(_read(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"),
                                       new_run_dir(spark, "tokens"), end_id=1)
     return token_store.document_checksums(shards).withColumnRenamed("id", "doc_id")
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to web archives and read the records back."""
+    archives = warc.write_archives(_read(spark, sf_dir, "pages"), new_run_dir(spark, "archives"))
+    return warc.read_archives(archives).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "digest_ok")
