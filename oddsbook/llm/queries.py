@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import sentencepiece_bpe, token_store, warc
+from oddsbook.llm import pii, secrets, sentencepiece_bpe, token_store, warc
 from oddsbook.session import new_run_dir
 
 
@@ -41,3 +41,13 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     archives = warc.write_archives(_read(spark, sf_dir, "pages"), new_run_dir(spark, "archives"))
     return warc.read_archives(archives).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "digest_ok")
+
+
+def credential_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    return secrets.find_secrets(_read(spark, sf_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.find_pii(_read(spark, sf_dir, "documents"))
