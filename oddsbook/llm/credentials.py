@@ -94,7 +94,7 @@ def make_finder(model: tuple[dict[int, list], list] | None) -> Finder:
     return find
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Credentials of every document, as ``spans.find_spans`` returns them.
 

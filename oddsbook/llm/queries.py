@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import pii, secrets, sentencepiece_bpe, token_store, warc
+from oddsbook.llm import (credentials, decontaminate, nearest, pii, sentencepiece_bpe, token_store, toxicity,
+                          warc)
 from oddsbook.session import new_run_dir
 
 
@@ -45,9 +46,25 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def credential_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials in every document."""
-    return secrets.find_secrets(_read(spark, sf_dir, "documents"))
+    return credentials.find_credentials(_read(spark, sf_dir, "documents"))
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document."""
     return pii.find_pii(_read(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector id."""
+    vectors = _read(spark, sf_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with the number of edits."""
+    return decontaminate.find_items(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"))
