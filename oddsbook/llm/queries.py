@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import (credentials, decontaminate, nearest, pii, sentencepiece_bpe, token_store, toxicity,
+from oddsbook.llm import (credentials, decontaminate, jaccard_join, nearest, pii, sentencepiece_bpe, token_store, toxicity,
                           warc)
 from oddsbook.session import new_run_dir
 
@@ -68,3 +68,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items that documents hold, with the number of edits."""
     return decontaminate.find_items(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return jaccard_join.near_duplicates(_read(spark, sf_dir, "documents"))
