@@ -1,57 +1,62 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label.  Rounds stop when no label
-changes.  Each round is a join and an aggregation; lineage is cut with a
-reliable checkpoint every round, so the plan never grows and no work is
-lost when an executor goes away.
+Alternating large-star and small-star steps (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014).  Each step links the neighbours
+of a node to the smallest of them, which keeps components connected and
+turns every one into a star around its smallest node.  The number of steps
+grows with the logarithm of the graph's size, also on long chains.  Every
+pair of steps is written to the shared work folder, so plans stay short and
+a lost executor costs one step at most.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsbook.session import work_dir
+from oddsbook.session import new_run_dir
 
-# Hard stop; a connected graph converges within about log(diameter) rounds
-# with pointer jumping, far below this.
-MAX_ROUNDS = 200
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    around = both.groupBy("high").agg(F.min("low").alias("least"))
+    around = around.select("high", F.least("high", "least").alias("least"))
+    return (both.filter(F.col("low") > F.col("high")).join(around, "high")
+            .select(F.col("low").alias("high"), F.col("least").alias("low")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = (edges.join(least, "high").filter(F.col("low") != F.col("least"))
+             .select(F.col("low").alias("high"), F.col("least").alias("low")))
+    return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)`` where
-    component is the smallest node of its component."""
+    component is the smallest node of its component.
+
+    Edges to nodes that are not listed still connect; edges with a null end
+    do not.
+    """
     spark = nodes.sparkSession
-    work_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_dir(spark))
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst"))
-            .distinct()
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    # The edges and starting labels have short lineage: caching suffices.
-    labels = (nodes.select("node", F.col("node").alias("label")).distinct()
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    for _ in range(MAX_ROUNDS):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        best = (labels.unionByName(offers).groupBy("node")
-                .agg(F.min("label").alias("label")))
-        jumped = (best.alias("a")
-                  .join(best.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        # Each round reads the previous labels twice (propagation and the
-        # jump), so an uncut plan would double every round: cut it here.
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    folder = new_run_dir(spark, "components")
+
+    def store(step: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+        step.write.parquet(f"{folder}/{name}")
+        stored = spark.read.schema(step.schema).parquet(f"{folder}/{name}")
+        mark = stored.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        return stored, tuple(mark)
+
+    now, mark = store(edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct(), "edges")
+    step, before = 0, None
+    while mark != before and mark[0]:
+        before, step = mark, step + 1
+        now, mark = store(_small_star(_large_star(now)), f"step-{step}")
+    # In a star, every node but the smallest has one edge, to the smallest.
+    return (nodes.select("node").distinct()
+            .join(now.select(F.col("high").alias("node"), "low"), "node", "left")
+            .select("node", F.coalesce("low", "node").alias("component")))
