@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import (credentials, decontaminate, jaccard_join, nearest, pii, sentencepiece_bpe, token_store, toxicity,
-                          warc)
+from oddsbook.llm import (credentials, decontaminate, jaccard_join, line_dedup, nearest, pii,
+                          sentencepiece_bpe, token_store, toxicity, warc)
 from oddsbook.session import new_run_dir
 
 
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return jaccard_join.near_duplicates(_read(spark, sf_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has."""
+    return line_dedup.deduplicate_lines(_read(spark, sf_dir, "documents").select("doc_id", "text"))
