@@ -28,7 +28,6 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# A candidate is a long token with digits and letters.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,}+")
 
@@ -48,6 +47,11 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(out + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def is_candidate(token: str) -> bool:
+    """A long token with digits and letters."""
+    return len(token) >= 16 and any(map(str.isdigit, token)) and any(map(str.isalpha, token))
+
+
 def fit(texts: list[str]) -> tuple[dict[int, list], list] | None:
     """Automata of the credential kinds and of ordinary tokens."""
     examples: dict[int, set[str]] = {k: set() for k in range(len(KINDS))}
@@ -59,7 +63,9 @@ def fit(texts: list[str]) -> tuple[dict[int, list], list] | None:
             if not value.isdigit():  # plain numbers say nothing about the format
                 examples[kind].add(value[:LONGEST])
         if len(ordinary) < EXAMPLES:
-            ordinary |= {m[0] for m in WORD.finditer(text) if free_of((m.start(), 0, m.end()), found)}
+            # Open candidates are not yet known to be ordinary.
+            ordinary |= {m[0] for m in WORD.finditer(text)
+                         if not is_candidate(m[0]) and free_of((m.start(), 0, m.end()), found)}
 
     def learn(values: set[str]) -> list:
         return infer(v.translate(CLASSES) for v in sorted(values)[:EXAMPLES])
@@ -82,7 +88,7 @@ def make_finder(model: tuple[dict[int, list], list] | None) -> Finder:
             base, added = pattern_spans(text), []
             for m in CANDIDATE.finditer(text) if model else ():
                 token = m[0]
-                if token.isalpha() or not (any(map(str.isdigit, token)) and any(map(str.isalpha, token))):
+                if not is_candidate(token):
                     continue
                 gain, kind = score(token)
                 span = (m.start(), kind, m.end())

@@ -4,7 +4,7 @@ Neighbouring tokens and repeated or similar tokens share pair potentials.
 Weights are fitted by pseudo-likelihood, which is a softmax regression of
 each label on the token's features and its neighbours' labels.  Marginals
 come from loopy belief propagation, with all messages of all documents
-updated together.
+updated together.  Label 0 stands for tokens without a label.
 """
 
 from __future__ import annotations
@@ -29,12 +29,18 @@ class SkipChainCRF:
         return counts
 
     def fit(self, features: np.ndarray, chain: np.ndarray, skip: np.ndarray, labels: np.ndarray,
-            steps: int = 400, penalty: float = 1e-3) -> SkipChainCRF:
+            steps: int = 1500, penalty: float = 1e-4) -> SkipChainCRF:
         n, k = features.shape[1], self.n_labels
         near, alike = self._neighbours(chain, labels), self._neighbours(skip, labels)
-        # Each token also counts without its chain, as a mention cut short.
-        x = np.vstack([np.hstack([features, near, alike]), np.hstack([features, 0 * near, alike])])
-        target = np.eye(k)[np.concatenate([labels, labels])]
+        # A token without a label that repeats a labelled one is no evidence.
+        sure = (labels > 0) | ~alike[:, 1:].any(axis=1)
+        features, near, alike, labels = features[sure], near[sure], alike[sure], labels[sure]
+        # Each token also counts without its chain, as a mention cut short, and
+        # repeated tokens count by their repeats alone, as mentions in a new form.
+        twin = alike.any(axis=1)
+        x = np.vstack([np.hstack([features, near, alike]), np.hstack([features, 0 * near, alike]),
+                       np.hstack([0 * features, 0 * near, alike])[twin]])
+        target = np.eye(k)[np.concatenate([labels, labels, labels[twin]])]
         weights, speed = np.zeros((x.shape[1], k)), 0.0
         rate = 2.0 / max(1.0, (x ** 2).sum(axis=1).mean())
         for _ in range(steps):

@@ -19,7 +19,7 @@ from oddsbook.operators.graph import connected_components
 from oddsbook.session import new_run_dir
 
 EDITS = 2
-LETTERS = "etaonihr"
+LETTERS = "etaonihrsdlu"
 SHORTEST = 40  # characters; shorter lines are no passages and always stay
 
 
@@ -66,17 +66,18 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def letter_counts(line: Column) -> Column:
-    """How often eight frequent letters occur, up to 255 each, in one number."""
-    counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(c))), F.lit(255)) for c in LETTERS]
-    return sum((F.shiftleft(n.cast("bigint"), 8 * i) for i, n in enumerate(counts)), F.lit(0).cast("bigint"))
+    """How often twelve frequent letters occur, modulo 32 each, in one number."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).bitwiseAND(F.lit(31)) for c in LETTERS]
+    return sum((F.shiftleft(n.cast("bigint"), 5 * i) for i, n in enumerate(counts)), F.lit(0).cast("bigint"))
 
 
 def letters_apart(a: Column, b: Column) -> Column:
-    """How far two numbers of letter counts differ; an edit adds two at most."""
-    def count(x: Column, i: int) -> Column:
-        return F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
+    """How far two numbers of letter counts differ at least; an edit adds two at most."""
+    def apart(i: int) -> Column:
+        gap = (F.shiftright(a, 5 * i) - F.shiftright(b, 5 * i)).bitwiseAND(F.lit(31))
+        return F.least(gap, 32 - gap)
 
-    return sum((F.abs(count(a, i) - count(b, i)) for i in range(len(LETTERS))), F.lit(0))
+    return sum((apart(i) for i in range(len(LETTERS))), F.lit(0))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
