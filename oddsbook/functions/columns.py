@@ -57,11 +57,14 @@ def micros_since_epoch(ts) -> Column:
 def iso_to_utc_second(text) -> Column:
     """ISO-8601 text to a UTC timestamp floored to the second; null if invalid.
 
-    Text without a zone designator is read as UTC, so the result never
-    depends on the session time zone.
+    Text without a zone designator is read as UTC, and a date alone as its
+    midnight, so the result never depends on the session time zone.  Text
+    without a date is invalid.
     """
     t = F.trim(_col(text))
-    zoned = F.when(t.rlike(ISO_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = (F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.concat(t, F.lit("T00:00:00Z")))
+             .when(t.rlike(r"^[0-9]{4}-") & t.rlike(ISO_ZONE_SUFFIX), t)
+             .when(t.rlike(r"^[0-9]{4}-"), F.concat(t, F.lit("Z"))))
     instant = F.try_to_timestamp(zoned)
     micros = F.unix_micros(instant)
     seconds = F.floor(micros / F.lit(1000000)).cast("long")

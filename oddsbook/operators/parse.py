@@ -81,8 +81,11 @@ def classify_lines(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
         folder_of("path").alias("event_id"),
         file_of("path").alias("file"),
         blank.alias("_blank"),
-        F.when(~blank, F.try_parse_json(value)).alias("_v"),
+        # As the first of two list elements, so that text after the object shows.
+        F.when(~blank, F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"#end"]')))).alias("_list"),
     )
+    followed = F.try_variant_get("_list", "$[1]", "string") == "#end"
+    staged = staged.withColumn("_v", F.when(followed, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
     v = F.col("_v")
     staged = staged.select(
         "*",

@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsbook.operators.joins import join_small
 
 
 def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str],
@@ -39,7 +38,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     offsets = offsets.select(*group_cols, "_part", "_first", "_before")
-    numbered = join_small(tagged, offsets, group_cols + ["_part"], "inner")
+    numbered = tagged.join(offsets, group_cols + ["_part"], "inner")
     return (numbered
             .withColumn(name, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long"))
             .drop("_part", "_row", "_first", "_before"))
@@ -70,6 +69,6 @@ def prior_max_within_groups(df: DataFrame, group_cols: list[str], order_col: str
         Window.unboundedPreceding, -1)
     offsets = (slices.withColumn("_before", F.max("_slice_max").over(earlier))
                .select(*group_cols, "_part", "_before"))
-    joined = join_small(with_local, offsets, group_cols + ["_part"], "inner")
+    joined = with_local.join(offsets, group_cols + ["_part"], "inner")
     return (joined.withColumn(name, F.greatest("_local", "_before"))
             .drop("_part", "_local", "_before"))

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from oddsbook.functions.columns import file_of, folder_of
 from oddsbook.operators import normalize, replay
 from oddsbook.operators.parse import line_rows, line_table, parse_changes, parse_messages, rejects
-from oddsbook.operators.joins import join_small
 from oddsbook.operators.sequence import number_within_groups
 from oddsbook.session import new_run_dir
 from oddsbook.sources.tables import Repository, read_table
@@ -212,7 +211,7 @@ def pending_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     # One row per folder: cached, so the size check and the join share one
     # scan of the paths.
     pending = folders.join(done, "_folder", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    return join_small(keyed, pending, "_folder", "left_semi").drop("_folder")
+    return keyed.join(pending, "_folder", "left_semi").drop("_folder")
 
 
 def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,

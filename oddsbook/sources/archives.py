@@ -51,10 +51,12 @@ def member_path(name: str, prefix: str = MEMBER_PREFIX) -> str | None:
     if not name.startswith(prefix):
         return None
     rel = name[len(prefix):]
-    if rel.endswith(COMPRESSED_SUFFIX):
+    compressed = rel.endswith(COMPRESSED_SUFFIX)
+    if compressed:
         rel = rel[: -len(COMPRESSED_SUFFIX)]
     file_name = rel.rsplit("/", 1)[-1]
-    if not file_name or "/" not in rel or file_name.startswith((".", "_")):
+    junk = not compressed and file_name.startswith((".", "_"))
+    if not file_name or "/" not in rel or junk:
         return None
     return rel
 

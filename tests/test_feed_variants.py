@@ -188,3 +188,27 @@ def test_reload_and_retry_leave_committed_rows_unchanged(spark, scratch):
     assert second.count() == 0
     assert committed() == before
     assert len(before[0]) == 8 and len(before[1]) == 10 and len(before[2]) == 3
+
+
+def test_text_after_the_object_is_malformed(spark):
+    from oddsbook.operators.parse import classify_lines
+
+    good = '{"pt":2,"mc":[]}'
+    rows = [("1/a", i, v) for i, v in enumerate([good, good + "garbage", good + good, good + "," + good, good + " "])]
+    got = {r.line_no: r.reason for r in classify_lines(
+        spark.createDataFrame(rows, "path string, line_no bigint, value string")).collect()}
+    assert got == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: None}
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    from oddsbook.functions.columns import iso_to_utc_second
+
+    rows = spark.createDataFrame([("2024-01-02",), ("12:30:00Z",), ("2024-01-02T03:04:05.600Z",)], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = [r[0] for r in rows.select(iso_to_utc_second("t").cast("string")).collect()]
+            assert got == ["2024-01-02 00:00:00", None, "2024-01-02 03:04:05"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -120,14 +120,12 @@ def test_timeline_is_the_same_for_any_split(spark):
     assert left == right
 
 
-def test_size_checked_join_gives_the_same_rows_both_ways(spark):
-    from oddsbook.operators.joins import fits_broadcast, join_small
-
-    big = spark.range(0, 5000).withColumn("k", F.col("id") % 37)
-    small = spark.range(0, 20).withColumnRenamed("id", "k").withColumn("w", F.col("k") * 2)
-    assert fits_broadcast(small, 20) and not fits_broadcast(small, 19)
-    for how in ("inner", "left_semi", "left_anti", "left"):
-        broadcast = join_small(big, small, "k", how, max_rows=100)
-        shuffled = join_small(big, small, "k", how, max_rows=0)
-        assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-        assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+def test_a_long_chain_is_one_component(spark):
+    from oddsbook.operators.graph import connected_components
+
+    # The two smallest names sit at the ends.
+    chain = ["a0", *(f"t{i:03}" for i in range(299)), "a1"]
+    nodes = spark.createDataFrame([(n,) for n in [*chain, "alone"]], "node string")
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src string, dst string")
+    found = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert found == {**dict.fromkeys(chain, "a0"), "alone": "alone"}
