@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsbook.llm.batches import WordIds, text_slices
-from oddsbook.llm.files import create, reader
+from oddsbook.llm.files import create, one_task_each, reader
 from oddsbook.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 4_000_000
@@ -88,6 +88,17 @@ class WordTokenizer:
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
+_TOKENIZERS: dict[str, WordTokenizer] = {}
+
+
+def load_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """The tokenizer of a file with its table of words, kept for the next
+    tasks of the same process."""
+    if tokenizer_file not in _TOKENIZERS:
+        _TOKENIZERS[tokenizer_file] = WordTokenizer(tokenizer_file)
+    return _TOKENIZERS[tokenizer_file]
+
+
 def write_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text",
                  shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -102,7 +113,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
             .repartitionByRange("id").sortWithinPartitions("id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = load_tokenizer(tokenizer_file)
         part, seq = TaskContext.get().partitionId(), 0
         names, ids, lengths, held = [], [], [], 0
 
@@ -152,8 +163,8 @@ def _placed(shards: DataFrame) -> DataFrame:
     """Each shard's path with the number of ids in the shards before it."""
     # One row per shard of millions of tokens: few enough for one task.
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    return (shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-            .select("path", "start").repartition(F.col("path")))
+    return one_task_each(shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
+                         .select("path", "start"))
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:

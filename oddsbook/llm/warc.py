@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsbook.llm.files import create, reader
+from oddsbook.llm.files import create, one_task_each, reader
 from oddsbook.llm.groups import attach
 
 ARCHIVE_BYTES = 256 << 20  # compressed size at which a new archive starts
@@ -178,7 +178,7 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                     yield _as_batch(rows, with_payload)
 
     schema = RECORDS + ", html string" * with_payload
-    return archives.select("path").repartition(F.col("path")).mapInArrow(run, schema)
+    return one_task_each(archives.select("path")).mapInArrow(run, schema)
 
 
 def _as_batch(rows: list[tuple], with_payload: bool) -> pa.RecordBatch:

@@ -50,7 +50,9 @@ def test_shards_hold_the_library_ids(spark, docs, scratch):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(WORDS)
-    shards = token_store.write_shards(docs, WORDS, scratch, end_id=1, shard_tokens=2000)
+    # A last text of more than a slice of rows holds gets a shard of its own.
+    long = spark.createDataFrame([(9999, "x", "ab " * 800_000)], docs.schema)
+    shards = token_store.write_shards(docs.union(long), WORDS, scratch, end_id=1, shard_tokens=2000)
     start = 0
     rows = {r.id: r for r in token_store.read_documents(shards).collect()}
     sums = {r.id: r for r in token_store.document_checksums(shards).collect()}
