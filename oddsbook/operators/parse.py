@@ -19,18 +19,18 @@ A line is
 ``parse_changes`` explodes every message into one row per rate change
 (``mc`` element, then ``rc`` entry), with the runner id and rate as plain
 columns and the change's market definition kept as a VARIANT on the
-change's first row.  That table is flat, so it caches well; ticks, lines and
+change's first row.  That table is flat, so it is cheap to write and read again; ticks, lines and
 definitions are filters of it and runners one more explode (see
 ``oddsbook.operators.replay``).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsbook.functions.columns import file_of, folder_of
+from oddsbook.session import stage
 
 # Reject reasons, in the order the tests are applied.
 REJECT_REASONS = ("malformed", "missing_pt", "missing_mc", "missing_id", "missing_ltp")
@@ -157,9 +157,9 @@ def line_rows(changes: DataFrame) -> DataFrame:
 
 def line_table(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
     """One row per line (event_id, path, file, line_no, kind, reason, pt,
-    value, change_count), cached.
+    value, change_count), staged.
 
-    Filters on ``kind`` are applied to this cached table: a filter placed
+    Filters on ``kind`` are applied to this staged table: a filter placed
     directly over the parse would be pushed below it, and the optimizer
     would then evaluate the parse once for the filter and again for the
     columns.
@@ -167,7 +167,7 @@ def line_table(lines: DataFrame, keep_value: str = "reject") -> DataFrame:
     counted = classify_lines(lines, keep_value).select(
         *LINE_COLUMNS, "value",
         F.when(F.col("kind") == "message", F.size("mc")).cast("int").alias("change_count"))
-    return counted.persist(StorageLevel.MEMORY_AND_DISK)
+    return stage(counted, "feed-lines")
 
 
 def parse_messages(lines: DataFrame, keep_value: bool = False) -> DataFrame:

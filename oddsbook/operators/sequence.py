@@ -11,10 +11,10 @@ row per group and partition) that is joined back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsbook.session import stage
 
 
 def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str],
@@ -28,10 +28,10 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols + order_cols]
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = (ordered
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Staged, so that both uses below see the same partition of each row.
+    tagged = stage(ordered
+                   .withColumn("_part", F.spark_partition_id())
+                   .withColumn("_row", F.monotonically_increasing_id()), "numbered")
     counts = tagged.groupBy(*group_cols, "_part").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
@@ -58,9 +58,8 @@ def prior_max_within_groups(df: DataFrame, group_cols: list[str], order_col: str
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols + [order_col]]
-    tagged = (df.repartitionByRange(n, *keys)
-              .withColumn("_part", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    tagged = stage(df.repartitionByRange(n, *keys)
+                   .withColumn("_part", F.spark_partition_id()), "slices")
     local = Window.partitionBy(*group_cols, "_part").orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, -1)
     with_local = tagged.withColumn("_local", F.max(value_col).over(local))

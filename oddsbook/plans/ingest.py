@@ -1,9 +1,8 @@
 """Batch ingest: landed feed lines to repository rows.
 
-``FeedFold`` parses the lines once and keeps the parsed rows (persisted,
-recomputed from the source if an executor is lost); every output -- events,
-market instances, rate rows, orphan ticks, rejects, message counts -- is
-derived from them.  ``load_feed`` appends a load to a repository: instance
+``FeedFold`` parses the lines once and stages the parsed rows in the shared
+work folder; every output -- events, market instances, rate rows, orphan
+ticks, rejects, message counts -- is derived from them.  ``load_feed`` appends a load to a repository: instance
 and rate rows first, the event row last under the same fresh ``load_id``,
 so readers that keep only committed loads never see a half-written one.
 """
@@ -16,15 +15,14 @@ import time
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.functions.columns import file_of, folder_of
+from oddsbook.functions.columns import folder_of
 from oddsbook.operators import normalize, replay
 from oddsbook.operators.parse import line_rows, line_table, parse_changes, parse_messages, rejects
 from oddsbook.operators.sequence import number_within_groups
-from oddsbook.session import new_run_dir
+from oddsbook.session import new_run_dir, stage
 from oddsbook.sources.tables import Repository, read_table
 
 
@@ -35,22 +33,12 @@ class FeedFold:
     lines: DataFrame
     reuse_ticks: bool = False
 
-    @cached_property
-    def _cached_changes(self) -> DataFrame:
-        # Folder and file name are cheap to derive from the path again, so
-        # they are left out of the cache.
-        return (parse_changes(self.lines).drop("event_id", "file")
-                .persist(StorageLevel.MEMORY_AND_DISK))
-
     @cached_property
     def changes(self) -> DataFrame:
         """One row per rate change of every message (one per change without
-        rate changes, one per other line); persisted, and recomputed from
-        the source if an executor is lost.  Raw text is kept for rejects
-        only."""
-        return (self._cached_changes
-                .withColumn("event_id", folder_of("path"))
-                .withColumn("file", file_of("path")))
+        rate changes, one per other line), staged.  Raw text is kept for
+        rejects only."""
+        return stage(parse_changes(self.lines), "changes")
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -92,14 +80,13 @@ class FeedFold:
         """Ticks with their admission flag, as flat columns.
 
         With ``reuse_ticks`` (a load, where rates, orphans and tick spans
-        all read it) the result is persisted so the admission join runs
-        once.
+        all read it) the result is staged so the admission join runs once.
         """
         marked = normalize.admit_ticks(self.ticks, self.states).select(
             "event_id", "path", "line_no", "rc_pos", "instance_id", "pt", "rate", "ts",
             "admitted")
         if self.reuse_ticks:
-            marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+            marked = stage(marked, "ticks")
         return marked
 
     @cached_property
@@ -129,11 +116,6 @@ class FeedFold:
         numbered = number_within_groups(msgs, ["event_id"], ["pt", "file", "line_no"])
         return numbered.select("event_id", "path", "line_no", "pt", "seq")
 
-    def release(self) -> None:
-        """Drop the cached tables."""
-        self.marked_ticks.unpersist()
-        self._cached_changes.unpersist()
-
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """The ``feed_lines`` table: ``path, line_no, value`` per landed line."""
@@ -201,16 +183,13 @@ def pending_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Lines of folders that have no event row in ``loaded`` yet.
 
     The anti join runs on the folder list (one row per folder), not on the
-    lines; the lines are then semi-joined to the pending folders, which are
-    broadcast when their count is proven small, so the raw lines are not
-    shuffled just to be filtered.
+    lines.  The list is staged, so rows that the load itself commits do not
+    change which folders it is loading.
     """
     keyed = lines.withColumn("_folder", folder_of("path"))
     folders = keyed.select("_folder").distinct()
     done = loaded.select(F.col("event_id").alias("_folder")).distinct()
-    # One row per folder: cached, so the size check and the join share one
-    # scan of the paths.
-    pending = folders.join(done, "_folder", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    pending = stage(folders.join(done, "_folder", "left_anti"), "pending-folders")
     return keyed.join(pending, "_folder", "left_semi").drop("_folder")
 
 
@@ -226,7 +205,7 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
     unchanged.  With ``batch`` and ``attempt`` the rows go to that
     micro-batch attempt's folders.  The report has one row per folder read:
     has_definition, message_count and the number of instance, rate, orphan
-    and reject rows of this load.  ``report_dir`` must be a new folder.
+    and reject rows that this load wrote.  ``report_dir`` must be a new folder.
     """
     spark = lines.sparkSession
     load_id = load_id if load_id is not None else new_load_id()
@@ -236,10 +215,8 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
     lid = F.lit(load_id).cast("long")
     side_dir = report_dir or new_run_dir(spark, f"load-{load_id}")
 
-    instances = fold.instances.persist(StorageLevel.MEMORY_AND_DISK)
-    rates = fold.rates.persist(StorageLevel.MEMORY_AND_DISK)
-    repo.append("market_instance", instances.withColumn("load_id", lid), batch, attempt)
-    repo.append("instance_rate", rates.withColumn("load_id", lid), batch, attempt)
+    instances = repo.append("market_instance", fold.instances.withColumn("load_id", lid), batch, attempt)
+    rates = repo.append("instance_rate", fold.rates.withColumn("load_id", lid), batch, attempt)
     fold.orphans.write.mode("errorifexists").parquet(os.path.join(side_dir, "orphan_ticks"))
     fold.rejects.write.mode("errorifexists").parquet(os.path.join(side_dir, "rejects"))
     repo.append("match_event", fold.events.withColumn("load_id", lid), batch, attempt)
@@ -254,10 +231,13 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
     def per_folder(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("event_id").agg(F.count(F.lit(1)).alias(name))
 
+    def written(path: str) -> DataFrame:
+        return spark.read.parquet(path).filter(F.col("load_id") == lid)
+
     report = (folders
               .join(with_defs, "event_id", "left")
-              .join(per_folder(instances, "instance_count"), "event_id", "left")
-              .join(per_folder(rates, "rate_count"), "event_id", "left")
+              .join(per_folder(written(instances), "instance_count"), "event_id", "left")
+              .join(per_folder(written(rates), "rate_count"), "event_id", "left")
               .join(per_folder(orphans, "orphan_count"), "event_id", "left")
               .select(
                   "event_id",
@@ -270,9 +250,6 @@ def load_feed(lines: DataFrame, repo: Repository, load_id: int | None = None,
               ))
     report_path = os.path.join(side_dir, "report")
     report.write.mode("errorifexists").parquet(report_path)
-    instances.unpersist()
-    rates.unpersist()
-    fold.release()
     return spark.read.parquet(report_path)
 
 

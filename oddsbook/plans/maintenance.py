@@ -3,57 +3,48 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsbook.session import new_run_dir
-from oddsbook.sources.tables import REPOSITORY_TABLES, Repository, committed_only, open_repository
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, src_path = _fs(spark, src)
-    _, dst_path = _fs(spark, dst)
-    fs.mkdirs(dst_path.getParent())
-    if not fs.rename(src_path, dst_path):
-        raise OSError(f"could not move {src} to {dst}")
+from oddsbook.sources import paths
+from oddsbook.sources.commits import COMMITS
+from oddsbook.sources.tables import (REPOSITORY_TABLES, VERSIONS, Repository, committed_only, new_version,
+                                     open_repository, switch_version)
 
 
 def compact(repo: Repository, target: str) -> DataFrame:
     """Write ``repo`` keeping committed loads only; report rows per table.
 
-    All three tables are first written to a staging folder of this run;
-    only when all three are complete are they moved into ``target``, so a
-    reader of ``target`` never sees a partial compaction.
+    The tables go to a new version folder of ``target``.  When all three are
+    complete, one empty file switches readers to them, so no reader sees a
+    partial compaction.  ``target`` may be the compacted repository itself;
+    its old files stay in place, unread.  No load may run meanwhile.  A
+    repository that a manifest stream writes to cannot be compacted in
+    place, because the stream continues from its batch folders.
     """
     spark = repo.spark
+    if paths.exists(os.path.join(target, COMMITS)):
+        raise ValueError(f"{target} is written by a stream; compact it into another folder")
     events = repo.events()
     tables = {
         "match_event": events,
         "market_instance": committed_only(repo.table("market_instance"), events),
         "instance_rate": committed_only(repo.table("instance_rate"), events),
     }
-    staging = os.path.join(target, f"_staging-{uuid.uuid4().hex[:12]}")
+    version = new_version()
     counts = []
     for name in REPOSITORY_TABLES:
-        tables[name].write.mode("errorifexists").parquet(os.path.join(staging, name))
-        before = repo.table(name).count()
-        after = spark.read.parquet(os.path.join(staging, name)).count()
-        counts.append((name, before, after))
-    for name in REPOSITORY_TABLES:
-        _rename(spark, os.path.join(staging, name), os.path.join(target, name))
+        folder = os.path.join(target, VERSIONS, version, name)
+        tables[name].write.mode("errorifexists").parquet(folder)
+        counts.append((name, repo.table(name).count(), spark.read.parquet(folder).count()))
+    switch_version(target, version)
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
 
 def compact_repository(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Compact the repository at ``root`` into ``target`` (default: a fresh
-    folder under the work folder)."""
+    """Compact the repository at ``root`` into ``target``: ``root`` itself to
+    replace its tables, by default a fresh folder under the work folder."""
     target = target or new_run_dir(spark, "compacted")
     return compact(open_repository(spark, root), target)
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Times in the feed are UTC; AQE re-plans
 # joins at run time and splits skewed partitions.
@@ -71,3 +71,15 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work folder for one job run."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once under the work folder and read back.
+
+    For results that several outputs read.  Unlike a cached table it is never
+    taken for the result of a later run over the same folder, needs no
+    executor memory, and survives the loss of executors.
+    """
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -5,16 +5,14 @@ The scan lists archive paths with Spark's ``binaryFile`` source (without
 reading their content on the driver), spreads them over tasks, and each
 task streams its archives member by member: a member is decompressed and
 split into lines in bounded batches, never extracted to disk and never
-held whole in a pandas frame.  Junk members -- system files, hidden names
-(leading '.' or '_', the rule Spark applies to landed files), empty members
--- yield nothing.
+held whole in a pandas frame.  Empty members, and uncompressed ones with a
+hidden name (a leading '.' or '_'), yield nothing.
 """
 
 from __future__ import annotations
 
 import bz2
 import io
-import os
 import tarfile
 from collections.abc import Iterator
 
@@ -22,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsbook.sources import paths
+
 # Folder prefix of market files inside the downloaded archives.
 MEMBER_PREFIX = "data/xds/historic/BASIC/"
 # Suffix of compressed market files.
@@ -143,22 +143,25 @@ def _split_files(files: DataFrame) -> DataFrame:
             .select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "value"))
 
 
-def read_landed_paths(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
-    """Lines of the named landed files ``<root>/<event id>/<file>``.
+def read_named_files(spark: SparkSession, root: str, manifests: dict[str, str]) -> DataFrame:
+    """Lines of the landed files ``<root>/<event id>/<file>`` that manifests
+    (event id to manifest text) name.
 
-    A path that landed compressed is found under its ``.bz2`` name; paths
-    that do not exist are skipped.  Only these files are read.
+    Each event's folder is listed once and only the named files are read.  A
+    file may have landed compressed, under its ``.bz2`` name; named files
+    that are absent are skipped.
     """
-    existing = []
-    for rel in paths:
-        for candidate in (f"{root.rstrip('/')}/{rel}", f"{root.rstrip('/')}/{rel}{COMPRESSED_SUFFIX}"):
-            local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
-            if "://" in candidate or os.path.exists(local):
-                existing.append(candidate)
-                break
-    if not existing:
+    found = []
+    for event_key, value in manifests.items():
+        folder = f"{root.rstrip('/')}/{event_key}"
+        landed = set(paths.names(folder))
+        for name in sorted(landed):
+            plain = name.removesuffix(COMPRESSED_SUFFIX)
+            if f"_{plain}_" in f"{value}_" and (name == plain or plain not in landed):
+                found.append(f"{folder}/{name}")
+    if not found:
         return spark.createDataFrame([], LINES_SCHEMA)
-    files = (spark.read.option("ignoreMissingFiles", "true").text(existing, wholetext=True)
+    files = (spark.read.option("ignoreMissingFiles", "true").text(found, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
     return _split_files(files)
 

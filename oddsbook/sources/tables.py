@@ -3,17 +3,21 @@
 A table ``name`` under a root folder is either ``<root>/<name>.parquet`` (a
 file or a folder) or a folder ``<root>/<name>``.  The repository is read from
 one or more roots and appended to in one of them, so a job can add loads
-beside a read-only snapshot without copying it.
+beside a read-only snapshot without copying it.  A compaction leaves a new
+version of the repository tables in its root; readers follow the newest one.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsbook.sources import paths
 from oddsbook.sources.commits import (ATTEMPT_COLUMN, BATCH_COLUMN, attempt_folder, keep_committed,
                                       read_or_none)
 
@@ -21,6 +25,11 @@ from oddsbook.sources.commits import (ATTEMPT_COLUMN, BATCH_COLUMN, attempt_fold
 # child rows first, the event row last (it marks the load as committed).
 REPOSITORY_TABLES = ("market_instance", "instance_rate", "match_event")
 
+# Under a compacted root: the versions, and an empty file for each version
+# that readers were switched to. The greatest name counts.
+VERSIONS = "_versions"
+CURRENT = "_current"
+
 # Schemas of the repository tables, used when a root holds no copy yet.
 REPOSITORY_SCHEMAS = {
     "match_event": (
@@ -41,20 +50,26 @@ REPOSITORY_SCHEMAS = {
 def table_path(root: str, name: str) -> str | None:
     """Location of table ``name`` under ``root``, or None if absent."""
     for candidate in (os.path.join(root, f"{name}.parquet"), os.path.join(root, name)):
-        if _exists(candidate):
+        if paths.exists(candidate):
             return candidate
     return None
 
 
-def _exists(path: str) -> bool:
-    if "://" not in path or path.startswith("file://"):
-        return os.path.exists(path.replace("file://", ""))
-    from pyspark.sql import SparkSession
+def current_root(root: str) -> str:
+    """Folder that holds the repository tables of ``root``: its newest
+    version, or ``root`` itself if it was never compacted."""
+    versions = paths.names(os.path.join(root, CURRENT))
+    return os.path.join(root, VERSIONS, max(versions)) if versions else root
+
+
+def new_version() -> str:
+    """Name for a new version of repository tables, greater than earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
 
-    spark = SparkSession.getActiveSession()
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def switch_version(root: str, version: str) -> None:
+    """Make readers of ``root`` use ``version``: creating one empty file."""
+    paths.create_marker(os.path.join(root, CURRENT, version))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -107,7 +122,7 @@ class Repository:
         schema = REPOSITORY_SCHEMAS[name]
         parts = []
         for root in self._roots():
-            path = table_path(root, name)
+            path = table_path(current_root(root), name)
             if path is None:
                 continue
             # Each root is read on its own: a root written by micro-batches
@@ -135,8 +150,8 @@ class Repository:
         return committed_only(df, self.events()) if committed else df
 
     def append(self, name: str, df: DataFrame, batch: int | None = None,
-               attempt: str | None = None) -> None:
-        """Append rows to a table of the write root.
+               attempt: str | None = None) -> str:
+        """Append rows to a table of the write root; return the folder written to.
 
         With ``batch`` and ``attempt`` the rows go to that micro-batch
         attempt's own folder; they are read once the attempt is committed
@@ -146,11 +161,13 @@ class Repository:
         if not self.write_root:
             raise ValueError("this repository has no write root")
         out = _conform(df, REPOSITORY_SCHEMAS[name])
-        path = os.path.join(self.write_root, name)
+        path = os.path.join(current_root(self.write_root), name)
         if batch is None:
             out.write.mode("append").parquet(path)
         else:
-            out.write.mode("errorifexists").parquet(attempt_folder(path, batch, attempt))
+            path = attempt_folder(path, batch, attempt)
+            out.write.mode("errorifexists").parquet(path)
+        return path
 
     def written_events(self, before_batch: int) -> DataFrame:
         """Committed event rows of the write root from batches before ``before_batch``."""

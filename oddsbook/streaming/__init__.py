@@ -1,9 +1,9 @@
 """Structured Streaming jobs.
 
-Every stream writes through ``foreachBatch`` into folders numbered by the
-micro-batch id, replacing that folder on each attempt: a micro-batch that is
-re-run after a failure (Spark replays it with the same input from the
-checkpoint's offset log) rewrites the same rows once.  Live tables are
+Every stream writes through ``foreachBatch``, append-only: each attempt at a
+micro-batch has a folder of its own and is committed by a marker written last
+(``oddsbook.sources.commits``), so a micro-batch that Spark replays after a
+failure counts once.  Live tables are
 streaming aggregations in update mode; their output is a change log, and the
 current table is the latest row per key.
 """
