@@ -34,7 +34,7 @@ BLOCK_SHINGLES = 1_000_000  # most shingles of a neighbourhood in one block
 def _bands() -> np.ndarray:
     """Least set size of each band; a set's partners lie in its own band or
     in a neighbouring one.  Smaller sets have no partner but their equals."""
-    sizes = [4]
+    sizes = [3]
     while sizes[-1] < 1 << 40:
         sizes.append(max(sizes[-1] + 1, sizes[-1] * 4 // 3))
     return np.array(sizes)

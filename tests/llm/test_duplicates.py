@@ -52,6 +52,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert jaccard_join.near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_short_texts_link_with_their_extensions(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "z a b c d e f g")],
+                                 "doc_id bigint, text string")
+    assert {r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == {1}
+
+
 def test_similar_strings_share_a_segment(spark):
     rng = random.Random(5)
     pairs = []
