@@ -1,16 +1,23 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-Lines within an edit distance of ``EDITS`` are joined by segments.  Each line
-is cut into one segment more than it may have edits, so two such lines share
-at least one segment, shifted by a few places at most.  A line looks up only
-the substrings that can be such a segment of a line of its own length or a
-little shorter.  Spark's banded edit distance verifies the pairs.
+Two lines are alike if at most a tenth of their characters are edited, or two.
+They are joined by runs of words that both have.  If edits touch no more than
+every tenth word, a long enough run stays whole; lines with a slip in every
+other word may share none and are not found.  Lines of few words may be within
+``EDITS`` edits and share no run, so they are also joined by segments.
+Each is cut into one segment more than ``EDITS``, so two such lines share at
+least one segment, shifted by a few places at most.  A line looks up only the
+substrings that can be such a segment of a line of its own length or a little
+shorter.  Spark's banded edit distance verifies all pairs.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +25,14 @@ from oddsbook.llm.groups import attach
 from oddsbook.operators.graph import connected_components
 from oddsbook.session import new_run_dir
 
-EDITS = 2
+EDITS = 2  # always allowed
+SHARE = 10  # one edit more is allowed for so many characters of the longer line
+RUN = 4  # words
+# Two edits touch four words at most and leave three runs of the others.  From
+# 14 words on, one of these has RUN words; the other line has two words more at most.
+FEW_WORDS = 3 * (RUN - 1) + 4 + 2
+WINDOW = 4  # runs, of which one is looked up
+ALL_RUNS = 21  # lines with no more runs than this look up all
 LETTERS = "etaonihrsdlu"
 SHORTEST = 40  # characters; shorter lines are no passages and always stay
 
@@ -80,28 +94,71 @@ def letters_apart(a: Column, b: Column) -> Column:
     return sum((apart(i) for i in range(len(LETTERS))), F.lit(0))
 
 
+def allowed_edits(a: Column, b: Column) -> Column:
+    """Most edits between similar lines of these lengths."""
+    return F.greatest(F.lit(EDITS), F.floor(F.greatest(a, b) / SHARE).cast("int"))
+
+
+def run_keys(line: Column, length: Column) -> Column:
+    """Keys of a line's runs of ``RUN`` words, each with a band of lengths.
+
+    Of every ``WINDOW`` runs of a line with many words, the one with the least
+    hash counts, so lines that share ``WINDOW`` runs in a row share a key.  The
+    bands are those of the line and of the shortest line similar to it.
+    """
+    def least(runs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(runs) - (WINDOW - 1))
+        return F.when(F.size(runs) <= ALL_RUNS, runs).otherwise(
+            F.transform(starts, lambda i: F.array_min(F.slice(runs, i, WINDOW))))
+
+    def runs(words: Column) -> Column:
+        starts = F.when(F.size(words) >= RUN, F.sequence(F.lit(1), F.size(words) - (RUN - 1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, RUN)))
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        # The only element of an array is computed once, not for each use.
+        return F.transform(F.array(value), use)[0]
+
+    def band(length: Column) -> Column:
+        return F.floor(F.log(length) / log(1.25))
+
+    bands = F.array_distinct(F.array(band(length), band(length - allowed_edits(length, length))))
+    chosen = once(once(F.split(line, " "), runs), least)
+    return once(F.array_distinct(chosen), lambda keys: F.flatten(
+        F.transform(bands, lambda b: F.transform(keys, lambda key: F.xxhash64(key, b)))))
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """``(a, b)``: names of lines that share a segment and have nearly the
-    same letters.  Every two different lines within ``EDITS`` edits are among them."""
-    def keyed(keys: Column) -> DataFrame:
+    """``(a, b)``: names of lines that share a run of words or a segment and
+    have nearly the same letters.  Every two different lines that are alike
+    are among them."""
+    def keyed(lines: DataFrame, keys: Column) -> DataFrame:
         # Rows of one key stay together from here on: the repeated lines go,
         # and the join needs no other shuffle.
-        return (lines.select(keys.alias("keys"), "name", letter_counts(F.col("line")).alias("letters"))
-                .select(F.explode("keys").alias("key"), "name", "letters")
-                .repartition("key").dropDuplicates(["key", "name", "letters"]))
+        return (lines.select(keys.alias("keys"), "name", "length", letter_counts(F.col("line")).alias("letters"))
+                .select(F.explode("keys").alias("key"), "name", "length", "letters")
+                .repartition("key").dropDuplicates(["key", "name"]))
+
+    def joined(a: DataFrame, b: DataFrame, once: Column) -> DataFrame:
+        edits = allowed_edits(F.col("a.length"), F.col("b.length"))
+        return (a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & once
+                                  & (F.abs(F.col("a.length") - F.col("b.length")) <= edits)
+                                  & (letters_apart(F.col("a.letters"), F.col("b.letters")) <= 2 * edits))
+                .select(F.least("a.name", "b.name").alias("a"), F.greatest("a.name", "b.name").alias("b")))
 
     line, length = F.col("line"), F.col("length")
-    a, b = keyed(segment_keys(line, length)).alias("a"), keyed(probe_keys(line, length)).alias("b")
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.name") != F.col("b.name"))
-                   & (letters_apart(F.col("a.letters"), F.col("b.letters")) <= 2 * EDITS))
-            .select(F.least("a.name", "b.name").alias("a"), F.greatest("a.name", "b.name").alias("b")).distinct())
+    few = lines.filter(F.size(F.split(line, " ")) < FEW_WORDS)
+    runs = keyed(lines, run_keys(line, length))
+    return (joined(runs, runs, F.col("a.name") < F.col("b.name"))
+            .unionByName(joined(keyed(few, segment_keys(line, length)), keyed(few, probe_keys(line, length)),
+                                F.col("a.name") != F.col("b.name"))).distinct())
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents without the lines that repeat a line of an earlier document.
 
-    Of equal lines, and of lines within ``EDITS`` edits, linked in chains if
-    need be, only the first one of the document with the smallest id stays.
+    Of equal lines, and of lines that are alike, linked in chains if need
+    be, only the first one of the document with the smallest id stays.
     Lines of fewer than ``SHORTEST`` characters always stay.  All columns are
     returned, with the text renewed and ``n_removed``, the number of lines
     taken out.  A null text stays null, and a repeated row is treated like
@@ -122,7 +179,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = store(pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
                   .repartition(tasks, "a", "b")
-                  .filter(F.levenshtein("left", "right", EDITS) >= 0)
+                  .withColumn("edits", allowed_edits(F.length("left"), F.length("right")))
+                  .filter(F.expr("levenshtein(left, right, edits)") >= 0)
                   .select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
     ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
     parts = connected_components(ends, links).select(F.col("node").alias("name"), F.col("component").alias("part"))

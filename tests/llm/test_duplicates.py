@@ -85,3 +85,31 @@ def test_later_copies_of_lines_go(spark):
     assert got == {1: (docs.filter("doc_id = 1").first().text, 6, 0), 2: ("short\nshort", 5, 1), 3: ("last", 7, 2),
                    4: (None, None, 0), 5: ("", 0, 0)}
     assert line_dedup.deduplicate_lines(docs.filter("false")).count() == 0
+
+
+def test_longer_lines_may_differ_more(spark):
+    rng = random.Random(8)
+    words = [str(rng.randrange(10 ** 6)) for _ in range(40)]
+    changed = [*words[:20], "another", *words[21:]]
+    scattered = [w if i % 15 else "other" for i, w in enumerate(words)]
+    other = words[:20] + [str(rng.randrange(10 ** 6)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([words, changed, scattered, other])],
+                                 "doc_id bigint, text string")
+    got = {r.doc_id: r.n_removed for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert got == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
+def test_lines_within_a_tenth_of_their_words_share_a_key(spark):
+    rng = random.Random(9)
+    pairs = []
+    for _ in range(1500):
+        a = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(rng.randint(10, 90))]
+        b = list(a)
+        for _ in range(len(a) // 10):
+            place = rng.randrange(len(b))
+            b[place:place + rng.randint(0, 1)] = rng.choice([[], ["word"]])
+        pairs.append((" ".join(a), " ".join(b)))
+    rows = spark.createDataFrame(pairs, "a string, b string").withColumn(
+        "edits", line_dedup.allowed_edits(F.length("a"), F.length("b"))).filter("levenshtein(a, b) <= edits")
+    keys = [line_dedup.run_keys(F.col(c), F.length(c)) for c in "ab"]
+    assert rows.count() > 300 and rows.filter(~F.arrays_overlap(*keys)).count() == 0
