@@ -34,7 +34,7 @@ FEW_WORDS = 3 * (RUN - 1) + 4 + 2
 WINDOW = 4  # runs, of which one is looked up
 ALL_RUNS = 21  # lines with no more runs than this look up all
 LETTERS = "etaonihrsdlu"
-SHORTEST = 40  # characters; shorter lines are no passages and always stay
+SHORTEST = 40  # characters; shorter lines repeat only if they are equal
 
 
 def _segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:
@@ -73,9 +73,9 @@ def probe_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(id, at, line, name, length)`` of every line that is long enough."""
+    """``(id, at, line, name, length)`` of every line that is not blank."""
     return (docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("length", F.length("line")).filter(F.col("length") >= SHORTEST)
+            .withColumn("length", F.length("line")).filter(F.col("line").rlike(r"\S"))
             .withColumn("name", F.xxhash64("line")))
 
 
@@ -159,7 +159,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Of equal lines, and of lines that are alike, linked in chains if need
     be, only the first one of the document with the smallest id stays.
-    Lines of fewer than ``SHORTEST`` characters always stay.  All columns are
+    Lines of fewer than ``SHORTEST`` characters go only if they are equal to an
+    earlier one, and blank lines always stay.  All columns are
     returned, with the text renewed and ``n_removed``, the number of lines
     taken out.  A null text stays null, and a repeated row is treated like
     the row that it repeats.
@@ -172,7 +173,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     lines = _lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    pairs = store(similar_lines(lines), "pairs")
+    pairs = store(similar_lines(lines.filter(F.col("length") >= SHORTEST)), "pairs")
     wanted = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
     texts = store(lines.join(wanted, "name", "left_semi").select("name", "line").dropDuplicates(["name"]), "texts")
     # A fixed number of partitions: the pairs are few bytes but much work.

@@ -79,10 +79,10 @@ def test_similar_strings_share_a_segment(spark):
 def test_later_copies_of_lines_go(spark):
     long = "this line is long enough to count as a passage of text"
     docs = spark.createDataFrame([
-        (2, f"short\n{long}\nshort", 5), (1, f"{long}!\nown words that no other document has at all, really", 6),
-        (3, f"{long[:-1]}\n{long}\nlast", 7), (4, None, None), (5, "", 0)], "doc_id bigint, text string, name bigint")
+        (2, f"short\n\n{long}\n\nshort", 5), (1, f"{long}!\nown words that no other document has at all, really", 6),
+        (3, f"{long[:-1]}\n{long}\nshort\nlast", 7), (4, None, None), (5, "", 0)], "doc_id bigint, text string, name bigint")
     got = {r.doc_id: (r.text, r.name, r.n_removed) for r in line_dedup.deduplicate_lines(docs).collect()}
-    assert got == {1: (docs.filter("doc_id = 1").first().text, 6, 0), 2: ("short\nshort", 5, 1), 3: ("last", 7, 2),
+    assert got == {1: (docs.filter("doc_id = 1").first().text, 6, 0), 2: ("short\n\n", 5, 2), 3: ("last", 7, 3),
                    4: (None, None, 0), 5: ("", 0, 0)}
     assert line_dedup.deduplicate_lines(docs.filter("false")).count() == 0
 
