@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame
 
 from oddsbook.llm.automaton import infer, log_likelihood
-from oddsbook.llm.spans import Finder, Span, find_spans, free_of, sample_texts
+from oddsbook.llm.spans import Finder, Span, find_spans, free_of, labelled_texts
 
 KINDS = ("assign", "access", "hex")
 SAMPLE_ROWS = 5000
@@ -104,8 +104,9 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                  sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Credentials of every document, as ``spans.find_spans`` returns them.
 
-    The automata learn from at most ``sample_rows`` documents; without enough
-    examples in them, only the patterns apply.
+    The automata learn from at most ``sample_rows`` documents, and from a bounded
+    number of findings in all others for kinds that are rare there.  Without
+    enough examples in the whole corpus, only the patterns apply.
     """
-    model = fit(sample_texts(docs, id_col, text_col, sample_rows))
+    model = fit(labelled_texts(docs, id_col, text_col, sample_rows, pattern_spans, KINDS))
     return find_spans(docs, KINDS, lambda: make_finder(model), id_col, text_col)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsbook.llm.crf import SkipChainCRF
-from oddsbook.llm.spans import Finder, Span, find_spans, free_of, sample_texts
+from oddsbook.llm.spans import Finder, Span, find_spans, free_of, labelled_texts
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 5000
@@ -164,8 +164,9 @@ def find_pii(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Personal data of every document, as ``spans.find_spans`` returns it.
 
-    The CRF learns from at most ``sample_rows`` documents; without any
-    finding in them, only the patterns apply.
+    The CRF learns from at most ``sample_rows`` documents, and from a bounded
+    number of findings in all others for kinds that are rare there.  Without
+    any finding in the whole corpus, only the patterns apply.
     """
-    model = fit(sample_texts(docs, id_col, text_col, sample_rows))
+    model = fit(labelled_texts(docs, id_col, text_col, sample_rows, pattern_spans, KINDS))
     return find_spans(docs, KINDS, lambda: make_finder(model), id_col, text_col)

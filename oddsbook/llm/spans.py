@@ -6,15 +6,19 @@ puts them in order of start and then of kind.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsbook.llm.batches import text_slices
 
+ENOUGH = 200  # texts with a kind of span, from which a model can learn it
+EXCERPT = 4000  # characters around a span
+
 Span = tuple[int, int, int]
 Finder = Callable[[list[str]], list[tuple[list[Span], list[Span]]]]
 
@@ -65,3 +69,35 @@ def sample_texts(docs: DataFrame, id_col: str, text_col: str, rows: int, longest
              .filter(F.octet_length("text") <= longest)
              .join(F.broadcast(chosen), "id", "left_semi").select("text"))
     return sorted(texts.limit(rows).toArrow().column(0).to_pylist())
+
+
+def labelled_texts(docs: DataFrame, id_col: str, text_col: str, rows: int,
+                   patterns: Callable[[str], list[Span]], kinds: tuple[str, ...]) -> list[str]:
+    """Texts to fit a model on: ``sample_texts``, and excerpts for rare kinds.
+
+    For each kind that the patterns find in fewer than ``ENOUGH`` of the
+    sampled texts, all documents are searched, and up to ``ENOUGH`` of those
+    with such a span are chosen by a hash of the id.
+    """
+    texts = sample_texts(docs, id_col, text_col, rows)
+    seen = Counter(kind for text in texts for kind in {k for _, k, _ in patterns(text)})
+    rare = {k for k in range(len(kinds)) if seen[k] < ENOUGH}
+    if not rare:
+        return texts
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, own in text_slices(batches):
+            found = [(i, k, at) for i, text in enumerate(own)
+                     for k, at in {k: at for at, k, _ in reversed(patterns(text or ""))}.items() if k in rare]
+            row, kind, at = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row, pa.int64())), pa.array(kind, pa.int64()),
+                                              pa.array(at, pa.int64())], names=["id", "kind", "at"])
+
+    found = docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, kind bigint, at bigint")
+    order = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("id"), "id"))
+    chosen = found.withColumn("order", order).filter(F.col("order") <= ENOUGH).select("id", "at")
+    start = F.when(F.length("text") <= EXCERPT, 1).otherwise(F.greatest(F.lit(1), F.col("at") - EXCERPT // 2))
+    excerpts = docs.join(F.broadcast(chosen), "id").select(
+        F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("text")).distinct()
+    return texts + sorted(set(excerpts.toArrow().column(0).to_pylist()) - set(texts))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from oddsbook.llm import credentials, decontaminate, pii, toxicity
+from oddsbook.llm import credentials, decontaminate, pii, spans, toxicity
 from oddsbook.llm.decontaminate import ItemSearch, Pattern
 
 
@@ -58,6 +58,20 @@ def test_credential_formats_are_learned(spark):
     assert got[102].spans == got[103].spans == ""
 
 
+def test_rare_kinds_are_learned_from_all_documents(spark):
+    # Invented credentials and phone numbers, too rare for a sample of 20 documents.
+    rng = random.Random(3)
+    rows = [(i, f"plain words on page {i} and more-ordinary-words") for i in range(3000)]
+    for i in range(0, 3000, 100):
+        key = "".join(rng.choice("0123456789abcdef") for _ in range(32))
+        rows[i] = (i, f"{'plain words ' * 2000}{key} or call +1 (0{i // 100 + 10}) 555-{7000 + i}")
+    rows += [(5000, "see 3f9a1c07e5b2dA84c6e1f0a97b5 now"), (5001, "ring +1 (017) 555-7713 now, later 555-7713 again")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert credentials.find_credentials(docs, sample_rows=20).filter("doc_id = 5000").first().spans == "hex:4:31"
+    texts = spans.labelled_texts(docs, "doc_id", "text", 20, pii.pattern_spans, pii.KINDS)
+    assert sum("555-" in t for t in texts) == 31 and max(map(len, texts)) <= spans.EXCERPT
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     words = ["bala", "temo", "rika", "sodu", "penu", "vami"]
