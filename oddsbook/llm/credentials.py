@@ -20,7 +20,7 @@ from oddsbook.llm.spans import Finder, Span, find_spans, free_of, labelled_texts
 KINDS = ("assign", "access", "hex")
 SAMPLE_ROWS = 5000
 EXAMPLES = 1000  # most examples of a kind that an automaton learns from
-LONGEST = 100  # symbols of an example or candidate that are scored
+LONGEST = 100  # symbols of an example that an automaton learns from
 MARGIN = 0.7  # least gain in log probability per symbol over ordinary text
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -78,7 +78,7 @@ def make_finder(model: tuple[dict[int, list], list] | None) -> Finder:
     def score(token: str) -> tuple[float, int]:
         """The best format's gain per symbol over ordinary text, and its kind."""
         formats, ordinary = model
-        symbols = token[:LONGEST].translate(CLASSES)
+        symbols = token.translate(CLASSES)
         plain = log_likelihood(ordinary, symbols)
         return max(((log_likelihood(a, symbols) - plain) / len(symbols), kind) for kind, a in formats.items())
 

@@ -58,6 +58,15 @@ def test_credential_formats_are_learned(spark):
     assert got[102].spans == got[103].spans == ""
 
 
+def test_long_tokens_are_scored_to_their_end():
+    # Invented hexadecimal keys.
+    rng = random.Random(5)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(32)) for _ in range(60)]
+    find = credentials.make_finder(credentials.fit([f"plain words and {k} then more-ordinary-words" for k in keys]))
+    start = "3f9a1c07e5b2dA84" * 7
+    assert [len(added) for _, added in find([start, start + "/more-ordinary-words" * 40])] == [1, 0]
+
+
 def test_rare_kinds_are_learned_from_all_documents(spark):
     # Invented credentials and phone numbers, too rare for a sample of 20 documents.
     rng = random.Random(3)
