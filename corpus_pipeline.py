@@ -33,8 +33,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
+    """The first document of every group of near duplicates, once."""
     groups = jaccard_join.near_duplicates(docs)
+    # Only rows of repeated ids are compared as a whole; the others stay where they are.
+    again = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    docs = (docs.join(again, "doc_id", "left_anti")
+            .unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+            .select(docs.columns))
     return docs.join(groups.filter("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

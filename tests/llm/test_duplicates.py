@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from oddsbook.llm import jaccard_join, line_dedup
 
 
@@ -58,6 +59,13 @@ def test_short_texts_link_with_their_extensions(spark):
     assert {r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == {1}
 
 
+def test_a_repeated_row_stays_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other")],
+                                 "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
+
+
 def test_similar_strings_share_a_segment(spark):
     rng = random.Random(5)
     pairs = []
