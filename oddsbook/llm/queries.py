@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsbook.llm import (credentials, decontaminate, jaccard_join, line_dedup, nearest, pii,
+from oddsbook.llm import (credentials, decontaminate, jaccard_join, line_dedup, nearest, odd_sketches, pii,
                           sentencepiece_bpe, token_store, toxicity, warc)
 from oddsbook.session import new_run_dir
 
@@ -75,6 +75,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(_read(spark, sf_dir, "documents"))
 
 
+def sketched_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs, by sketches."""
+    return odd_sketches.near_duplicates(_read(spark, sf_dir, "documents"))
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document has."""
     return line_dedup.deduplicate_lines(_read(spark, sf_dir, "documents").select("doc_id", "text"))
