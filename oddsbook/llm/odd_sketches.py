@@ -9,10 +9,11 @@ do, and most precisely for similar sets.  Pairs that it leaves are confirmed on
 their full sets.
 
 Equal sets count as one from the start.  A band's members are first compared
-with the smallest of them only.  That connects groups of copies, whatever their
-size, with one comparison per member.  What is left are bands whose members are
-not all connected: there, members outside the largest part are compared with
-all others, in blocks of bounded size.
+with the smallest of them only, their leader.  That connects groups of copies,
+whatever their size, with one comparison per member.  Where the members around a
+leader are still not all connected, those outside the largest part are compared
+with all others, in blocks of bounded size.  Only links that join parts leave a
+task, so no group turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ SHINGLE_WORDS = 2
 SIMILARITY = 80          # least Jaccard similarity of linked sets, in hundredths
 BANDS, ROWS = 75, 7
 SKETCH_BITS = 1024
-MARGIN = 0.2             # how far below the threshold an estimate may lie
-BLOCK = 4000             # members of a band compared at once
+MARGIN = 0.13            # how far below the threshold an estimate may lie
+BLOCK = 4000             # most sketches of each side compared at once
+BLOCK_SHINGLES = 2_000_000  # most shingles of each side compared at once
 CHUNK = 1024             # shingles hashed at once
 
 _RANDOM = np.random.default_rng(20)
@@ -130,58 +132,68 @@ def _sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node bigint, shingles binary").dropDuplicates(["node"])
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return 100 * common >= SIMILARITY * (len(a) + len(b) - common)
+
+
 def _confirmed(pairs: DataFrame) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
             for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                at = np.searchsorted(a, b)
-                common = int((a[np.minimum(at, len(a) - 1)] == b).sum())
-                good[i] = 100 * common >= SIMILARITY * (len(a) + len(b) - common)
+                good[i] = _similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)))
             yield batch.select(["src", "dst"]).filter(pa.array(good))
 
     return pairs.select("src", "dst", "a_set", "b_set").mapInArrow(run, "src bigint, dst bigint")
 
 
-def _candidates(group: pa.Table) -> pa.Table:
-    """Pairs of unconnected members, one of them outside the largest part,
-    whose sketches are close."""
-    sketches = np.array(group["sketch"].to_pylist(), np.int64).reshape(group.num_rows, -1).view(np.uint64)
-    part, node, outside = (group[c].to_numpy() for c in ("component", "node", "outside"))
-    rows, found = np.flatnonzero(~outside), []
-    for i in np.flatnonzero(outside):
-        others = rows[part[rows] != part[i]]
-        near = others[np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64) <= MOST_APART]
-        found.append(np.stack([np.full(len(near), node[i]), node[near]]))
-    pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    return pa.table({"src": pairs.min(axis=0), "dst": pairs.max(axis=0)})
-
-
-def _unconnected(shared: DataFrame, parts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Candidate pairs in bands whose members are not all connected yet."""
-    members = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    counts = members.groupBy("key", "component").agg(F.count("*").alias("count"),
-                                                      F.sum(F.col("node").cast("decimal(20,0)")).alias("names"))
-    open_keys = counts.groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.max("count").alias("most"),
-        F.sum("count").alias("size"), F.sum("names").alias("names"), F.count("*").alias("parts")).filter("parts > 1")
-    # Bands with the same members need comparing once.
-    open_keys = open_keys.groupBy("names", "size").agg(F.min(F.struct("key", "largest", "most")).alias("one")).select(
-        "one.*", "size")
-    rows = (members.join(open_keys, "key")
-            .withColumn("blocks", F.ceil(F.col("size") / BLOCK))
-            .withColumn("outer_blocks", F.ceil((F.col("size") - F.col("most")) / BLOCK))
-            .withColumn("place", F.xxhash64("node")))
-    zero = F.lit(0).cast("bigint")
+def _dealt(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Deal neighbourhoods into blocks in which every outside member meets all
+    members.  ``asking`` marks the outside members to be compared."""
+    sizes = rows.groupBy("leader").agg(
+        F.ceil(F.sum(weight) / limit).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("outside"), weight)) / limit).alias("outer_blocks"))
+    rows = rows.join(sizes, "leader").withColumn("place", F.xxhash64("node"))
+    first = F.lit(0).cast("bigint")
     everyone = rows.withColumn("i", F.pmod("place", "blocks")).withColumn(
-        "j", F.explode(F.sequence(zero, F.col("outer_blocks") - 1))).withColumn("outside", F.lit(False))
-    outside = rows.filter("component != largest").withColumn("j", F.pmod("place", "outer_blocks")).withColumn(
-        "i", F.explode(F.sequence(zero, F.col("blocks") - 1))).withColumn("outside", F.lit(True))
-    columns = ["key", "i", "j", "node", "component", "outside"]
-    return (everyone.select(columns).unionByName(outside.select(columns)).join(sketches, "node")
-            .groupBy("key", "i", "j").applyInArrow(_candidates, "src bigint, dst bigint").distinct())
+        "j", F.explode(F.sequence(first, F.col("outer_blocks") - 1))).withColumn("asking", F.lit(False))
+    asking = rows.filter("outside").withColumn("j", F.pmod("place", "outer_blocks")).withColumn(
+        "i", F.explode(F.sequence(first, F.col("blocks") - 1))).withColumn("asking", F.lit(True))
+    return everyone.unionByName(asking.select(everyone.columns)).drop("place", "blocks", "outer_blocks")
+
+
+def _close(group: pa.Table) -> pa.Table:
+    """Members with a close sketch in another part."""
+    sketches = np.array(group["sketch"].to_pylist(), np.int64).reshape(group.num_rows, -1).view(np.uint64)
+    part, asking = group["component"].to_numpy(), group["asking"].to_numpy()
+    rows, close = np.flatnonzero(~asking), np.zeros(group.num_rows, bool)
+    for i in np.flatnonzero(asking):
+        apart = np.bitwise_count(sketches[rows] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        near = rows[(apart <= MOST_APART) & (part[rows] != part[i])]
+        close[near], close[i] = True, len(near) > 0
+    return group.select(["leader", "node", "n", "component", "outside"]).filter(pa.array(close))
+
+
+def _joining_links(group: pa.Table) -> pa.Table:
+    """Links between similar members of different parts, as few as join them."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"].combine_chunks()]
+    sketches = np.array(group["sketch"].to_pylist(), np.int64).reshape(len(sets), -1).view(np.uint64)
+    node, asking, part = group["node"].to_numpy(), group["asking"].to_numpy(), group["component"].to_numpy().copy()
+    rows, found = np.flatnonzero(~asking), []
+    for i in np.flatnonzero(asking):
+        near = rows[np.bitwise_count(sketches[rows] ^ sketches[i]).sum(axis=1, dtype=np.int64) <= MOST_APART]
+        for j in near.tolist():
+            if part[i] != part[j] and _similar(sets[i], sets[j]):
+                found.append((node[i], node[j]))
+                part[part == part[j]] = part[i]
+    src, dst = zip(*found) if found else ((), ())
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,31 +218,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = rows.filter("keys is not null").select("node", F.explode("keys").alias("key"))
     leaders = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
     shared = store(keys.join(leaders.select("key", "leader"), "key").distinct(), "bands")
-    members = shared.select("node").distinct()
-    sketches = store(rows.filter("keys is not null").join(members, "node", "left_semi").dropDuplicates(["node"])
+    sketches = store(rows.filter("keys is not null").join(shared.select("node").distinct(), "node", "left_semi")
+                     .dropDuplicates(["node"])
                      .select("node", "n", "sketch"), "sketches")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """Check ``(src, dst)`` by size and sketch, then on the full sets."""
-        a = sketches.select(F.col("node").alias("src"), F.col("n").alias("a_n"), F.col("sketch").alias("a"))
-        b = sketches.select(F.col("node").alias("dst"), F.col("n").alias("b_n"), F.col("sketch").alias("b"))
-        near = store(pairs.join(a, "src").join(b, "dst")
-                     .filter(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * SIMILARITY)
-                     .filter(_apart("a", "b") <= MOST_APART).select("src", "dst"), f"{name}-near")
-        wanted = near.select(F.col("src").alias("node")).unionByName(near.select(F.col("dst").alias("node"))).distinct()
+    def full_sets(wanted: DataFrame, name: str) -> DataFrame:
         texts = docs.join(nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("id"), "node"), "id")
-        sets = store(_sets(texts.select("node", "text")), f"{name}-sets")
-        return store(_confirmed(near.join(sets.toDF("src", "a_set"), "src").join(sets.toDF("dst", "b_set"), "dst")), name)
+        return store(_sets(texts.select("node", "text")), name)
 
     def parts(found: DataFrame) -> DataFrame:
-        ends = found.select(F.col("src").alias("node")).unionByName(found.select(F.col("dst").alias("node")))
-        return connected_components(ends, found)
-
-    stars = links(shared.filter("node != leader").select(F.col("leader").alias("src"), F.col("node").alias("dst")).distinct(),
-                  "stars")
-    connected = store(parts(stars), "connected")
-    rest = links(_unconnected(shared.select("key", "node"), connected, sketches.select("node", "sketch")), "rest")
-    final = parts(stars.unionByName(rest)) if rest.limit(1).count() else connected
+        return connected_components(_ends(found), found)
+
+    a = sketches.select(F.col("node").alias("leader"), F.col("n").alias("a_n"), F.col("sketch").alias("a"))
+    b = sketches.select("node", F.col("n").alias("b_n"), F.col("sketch").alias("b"))
+    stars = store(shared.filter("node != leader").select("leader", "node").distinct(), "neighbourhoods")
+    near = store(stars.join(a, "leader").join(b, "node")
+                 .filter(F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * SIMILARITY)
+                 .filter(_apart("a", "b") <= MOST_APART)
+                 .select(F.col("leader").alias("src"), F.col("node").alias("dst")), "near")
+    sets = full_sets(_ends(near), "near-sets")
+    links = store(_confirmed(near.join(sets.toDF("src", "a_set"), "src").join(sets.toDF("dst", "b_set"), "dst")), "links")
+    connected = store(parts(links), "connected")
+
+    # Neighbourhoods that are not connected as a whole.
+    members = (stars.unionByName(stars.select("leader", F.col("leader").alias("node")).distinct())
+               .join(connected, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    largest = (members.groupBy("leader", "component").count().groupBy("leader")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+               .filter("parts > 1").select("leader", "largest"))
+    rest = (members.join(largest, "leader").withColumn("outside", F.col("component") != F.col("largest"))
+            .join(sketches, "node").select("leader", "node", "n", "component", "outside", "sketch"))
+    close = store(_dealt(store(rest, "rest"), F.lit(1), BLOCK).groupBy("leader", "i", "j").applyInArrow(
+        _close, "leader bigint, node bigint, n bigint, component bigint, outside boolean").distinct(), "close")
+    payload = full_sets(close.select("node").distinct(), "close-sets").join(sketches.select("node", "sketch"), "node")
+    more = store(_dealt(close, F.col("n"), BLOCK_SHINGLES).join(payload, "node").groupBy("leader", "i", "j").applyInArrow(
+        _joining_links, "src bigint, dst bigint"), "more-links")
+    final = parts(links.unionByName(more)) if more.limit(1).count() else connected
     named = store(nodes.join(final, "node", "left").withColumn("component", F.coalesce("component", "node")), "named")
     firsts = store(named.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("size")), "firsts")
     groups = store(attach(named, firsts, "component", "size", "node").select("node", "copies", "component_id"), "groups")

@@ -39,6 +39,7 @@ def test_members_that_the_smallest_does_not_link(spark):
 
 def test_blocks_of_large_bands(spark, monkeypatch):
     monkeypatch.setattr(odd_sketches, "BLOCK", 3)
+    monkeypatch.setattr(odd_sketches, "BLOCK_SHINGLES", 250)
     rng = random.Random(7)
     words = [str(rng.randrange(10 ** 6)) for _ in range(200)]
     check(spark, [" ".join(words[i:i + 100]) for i in range(0, 100, 5)])
