@@ -23,7 +23,7 @@ from oddsbook.operators import normalize, replay
 from oddsbook.operators.parse import line_rows, line_table, parse_changes, parse_messages, rejects
 from oddsbook.operators.sequence import number_within_groups
 from oddsbook.session import new_run_dir, stage
-from oddsbook.sources.tables import Repository, read_table
+from oddsbook.sources.tables import RELOADED, Repository, read_table
 
 
 @dataclass
@@ -265,6 +265,56 @@ def load_feed_batch(spark: SparkSession, root: str, target: str | None = None) -
                      report_dir=os.path.join(target, "_load_reports", str(time.time_ns())))
 
 
+def reload(lines: DataFrame, repo: Repository, load_id: int | None = None) -> DataFrame:
+    """Replay loaded events from all their lines and replace their rows.
+
+    Lines of events that are not in ``repo`` are ignored.  The new instance and
+    rate rows are written under a fresh load id, where no reader sees them.  The
+    new event rows, written last, switch each event to them: an event row lies in
+    one file, so an event is switched whole or not at all, and a run that fails
+    earlier changes nothing.  Old rows stay in place, unread, until a compaction.
+
+    Returns one row per event that has lines: whether it was replaced (it is
+    kept if its lines hold no definition) and its committed rows before and new.
+    To open only some events' files, pass ``archives.read_event_folders``.
+    """
+    spark = lines.sparkSession
+    events = repo.events().select("event_id").distinct()
+    keyed = lines.withColumn("_folder", folder_of("path"))
+    chosen = stage(keyed.select(F.col("_folder").alias("event_id")).distinct().join(events, "event_id", "left_semi"),
+                   "reloaded-events")
+    own = keyed.join(chosen, F.col("_folder") == F.col("event_id"), "left_semi").drop("_folder")
+
+    def per_event(df: DataFrame, name: str) -> DataFrame:
+        return df.join(chosen, "event_id", "left_semi").groupBy("event_id").agg(F.count("*").alias(name))
+
+    before = stage(chosen.join(per_event(repo.instances(), "old_instances"), "event_id", "left")
+                   .join(per_event(repo.rates(), "old_rates"), "event_id", "left"), "rows-before")
+    fold = FeedFold(own, reuse_ticks=True)
+    lid = F.lit(load_id if load_id is not None else new_load_id()).cast("long")
+    headers = stage(fold.events.withColumn("load_id", lid), "event-rows")
+    written = {name: spark.read.parquet(repo.append(name, rows.withColumn("load_id", lid))).filter(F.col("load_id") == lid)
+               for name, rows in (("market_instance", fold.instances), ("instance_rate", fold.rates))}
+    report = stage(before.join(headers.select("event_id", F.lit(True).alias("replaced")), "event_id", "left")
+                   .join(per_event(written["market_instance"], "new_instances"), "event_id", "left")
+                   .join(per_event(written["instance_rate"], "new_rates"), "event_id", "left")
+                   .select("event_id", F.coalesce("replaced", F.lit(False)).alias("replaced"),
+                           *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                             for c in ("old_instances", "old_rates", "new_instances", "new_rates")]), "reload-report")
+    repo.append(RELOADED, headers)
+    return report
+
+
+def reload_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Reload every event of the repository at ``root`` that has landed lines.
+
+    New rows go to ``target``, by default a fresh folder under the work folder;
+    readers of ``root`` and ``target`` together see the reloaded events.
+    """
+    repo = Repository(spark, [root], write_root=target or new_run_dir(spark, "reloaded"))
+    return reload(read_feed_lines(spark, root), repo)
+
+
 # --- the answers as DuckDB statements ------------------------------------
 # Independent statements of what the feed jobs above return, written
 # directly over the ``feed_lines`` table with DuckDB's JSON functions.  They

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsbook.session import new_run_dir
 from oddsbook.sources import paths
 from oddsbook.sources.commits import COMMITS
-from oddsbook.sources.tables import (REPOSITORY_TABLES, VERSIONS, Repository, committed_only, new_version,
+from oddsbook.sources.tables import (RATE_ORDER, REPOSITORY_TABLES, VERSIONS, Repository, committed_only, new_version,
                                      open_repository, switch_version)
 
 
@@ -36,7 +36,10 @@ def compact(repo: Repository, target: str) -> DataFrame:
     counts = []
     for name in REPOSITORY_TABLES:
         folder = os.path.join(target, VERSIONS, version, name)
-        tables[name].write.mode("errorifexists").parquet(folder)
+        rows = tables[name]
+        if name == "instance_rate":
+            rows = rows.repartitionByRange(*RATE_ORDER).sortWithinPartitions(*RATE_ORDER)
+        rows.write.mode("errorifexists").parquet(folder)
         counts.append((name, repo.table(name).count(), spark.read.parquet(folder).count()))
     switch_version(target, version)
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsbook.sources import paths
+from oddsbook.sources.manifests import file_named_in
 
 # Folder prefix of market files inside the downloaded archives.
 MEMBER_PREFIX = "data/xds/historic/BASIC/"
@@ -157,7 +158,7 @@ def read_named_files(spark: SparkSession, root: str, manifests: dict[str, str])
         landed = set(paths.names(folder))
         for name in sorted(landed):
             plain = name.removesuffix(COMPRESSED_SUFFIX)
-            if f"_{plain}_" in f"{value}_" and (name == plain or plain not in landed):
+            if file_named_in(value, plain) and (name == plain or plain not in landed):
                 found.append(f"{folder}/{name}")
     if not found:
         return spark.createDataFrame([], LINES_SCHEMA)
@@ -166,6 +167,16 @@ def read_named_files(spark: SparkSession, root: str, manifests: dict[str, str])
     return _split_files(files)
 
 
+def read_event_folders(spark: SparkSession, root: str, event_ids: list[str]) -> DataFrame:
+    """Lines of all landed files of some events; no other folder is opened."""
+    folders = [f"{root.rstrip('/')}/{event_id}" for event_id in event_ids]
+    folders = [folder for folder in folders if paths.names(folder)]
+    if not folders:
+        return spark.createDataFrame([], LINES_SCHEMA)
+    return _split_files(spark.read.text(folders, wholetext=True)
+                        .select(F.col("_metadata.file_path").alias("file_path"), "value"))
+
+
 def merge_feeds(*feeds: DataFrame) -> DataFrame:
     """All lines of several feed sources (archives, landed files, tables),
     as one ``path, line_no, value`` DataFrame; repeated lines are kept."""

@@ -30,6 +30,14 @@ REPOSITORY_TABLES = ("market_instance", "instance_rate", "match_event")
 VERSIONS = "_versions"
 CURRENT = "_current"
 
+# Event rows of events that were loaded anew. Each replaces the event's earlier
+# row, and with it the rows that count as committed.
+RELOADED = "reloaded_event"
+
+# How rate rows are ordered when they are written: an event's rows lie together,
+# so a reader of a few events skips the rest by the files' statistics.
+RATE_ORDER = ("event_id", "instance_id", "ts")
+
 # Schemas of the repository tables, used when a root holds no copy yet.
 REPOSITORY_SCHEMAS = {
     "match_event": (
@@ -45,6 +53,7 @@ REPOSITORY_SCHEMAS = {
     "instance_rate": (
         "instance_id string, event_id string, ts timestamp_ntz, rate double, load_id bigint"),
 }
+REPOSITORY_SCHEMAS[RELOADED] = REPOSITORY_SCHEMAS["match_event"]
 
 
 def table_path(root: str, name: str) -> str | None:
@@ -139,7 +148,13 @@ class Repository:
         return out
 
     def events(self) -> DataFrame:
-        return self.table("match_event")
+        """The current row of every loaded event."""
+        loaded = self.table("match_event")
+        if not any(table_path(current_root(root), RELOADED) for root in self._roots()):
+            return loaded
+        row = F.struct(*[F.col(c) for c in loaded.columns])
+        anew = self.table(RELOADED).groupBy("event_id").agg(F.max_by(row, "load_id").alias("row")).select("row.*")
+        return loaded.join(anew.select("event_id"), "event_id", "left_anti").select(loaded.columns).unionByName(anew)
 
     def instances(self, committed: bool = True) -> DataFrame:
         df = self.table("market_instance")
@@ -161,6 +176,8 @@ class Repository:
         if not self.write_root:
             raise ValueError("this repository has no write root")
         out = _conform(df, REPOSITORY_SCHEMAS[name])
+        if name == "instance_rate":
+            out = out.repartitionByRange(*RATE_ORDER).sortWithinPartitions(*RATE_ORDER)
         path = os.path.join(current_root(self.write_root), name)
         if batch is None:
             out.write.mode("append").parquet(path)
