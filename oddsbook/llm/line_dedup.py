@@ -1,157 +1,230 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-Two lines are alike if at most a tenth of their characters are edited, or two.
-They are joined by runs of words that both have.  If edits touch no more than
-every tenth word, a long enough run stays whole; lines with a slip in every
-other word may share none and are not found.  Lines of few words may be within
-``EDITS`` edits and share no run, so they are also joined by segments.
-Each is cut into one segment more than ``EDITS``, so two such lines share at
-least one segment, shifted by a few places at most.  A line looks up only the
-substrings that can be such a segment of a line of its own length or a little
-shorter.  Spark's banded edit distance verifies all pairs.
-
-Everything is built from Spark's own functions.
+Two lines are alike if few of their words are inserted, deleted or replaced: one
+for every ten words of the longer line, and three at most.  Lines of fewer than
+ten words are compared by their characters in the same way.
+
+Lines within ``k`` edits are found by segments.  The shorter line is cut into
+``k + 1`` of them, of which the edits leave at least one whole.  The other line
+looks up only its substrings that can be such a segment: its length bounds where
+a segment lies and how long it is.  Running hashes make a substring's key as
+cheap as a number.  Pairs are verified by Myers' bit-parallel edit distance.
+
+Lines that share a key are first compared with the smallest of them only, which
+connects copies with one comparison each.  Where that leaves several parts, the
+lines outside the largest one are compared with all others, in bounded blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from math import log
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsbook.llm.groups import attach
+from oddsbook.llm.batches import text_slices
+from oddsbook.llm.groups import attach, deal
+from oddsbook.llm.shingles import mix, powers, word_hashes
 from oddsbook.operators.graph import connected_components
 from oddsbook.session import new_run_dir
 
-EDITS = 2  # always allowed
-SHARE = 10  # one edit more is allowed for so many characters of the longer line
-RUN = 4  # words
-# Two edits touch four words at most and leave three runs of the others.  From
-# 14 words on, one of these has RUN words; the other line has two words more at most.
-FEW_WORDS = 3 * (RUN - 1) + 4 + 2
-WINDOW = 4  # runs, of which one is looked up
-ALL_RUNS = 21  # lines with no more runs than this look up all
-LETTERS = "etaonihrsdlu"
-SHORTEST = 40  # characters; shorter lines repeat only if they are equal
-
-
-def _segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of the i-th segment (from 0) of a line; the
-    last segments take up the remainder."""
-    parts = edits + 1
-    size = F.floor(length / parts).cast("int")
-    longer = F.greatest(F.lit(0), F.lit(i - parts) + length - size * parts)
-    return F.lit(i) * size + longer + 1, size + (length - size * parts > parts - 1 - i).cast("int")
-
-
-def segment_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
-    """Keys of a line's own segments."""
-    keys = []
-    for i in range(edits + 1):
-        start, size = _segment(i, length, edits)
-        keys.append(F.xxhash64(F.substring(line, start, size), length, F.lit(i)))
-    return F.array(*keys)
-
-
-def probe_keys(line: Column, length: Column, edits: int = EDITS) -> Column:
-    """Keys of the substrings that can be a segment of a similar line which is
-    as long or up to ``edits`` characters shorter.
-
-    Of the edits, at most ``i`` lie before the i-th segment or at most
-    ``edits - i`` behind it: that bounds its shift from both sides.
+EDITS = 3        # most edits between similar lines
+SHARE = 10       # one edit is allowed for so many words or characters
+SHORTEST = 40    # characters; shorter lines repeat only if they are equal
+BLOCK_CHARS = 4_000_000  # most characters of each side compared at once
+
+
+def allowed_edits(size: int) -> int:
+    """Most edits between similar lines of which the longer has ``size`` symbols."""
+    return min(EDITS, size // SHARE)
+
+
+def within(a: Sequence, b: Sequence, edits: int) -> bool:
+    """Whether the edit distance is at most ``edits``; one number's bits hold a column."""
+    if abs(len(a) - len(b)) > edits:
+        return False
+    if not a or not b:
+        return True
+    places: dict = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    full, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    up, down = full, 0
+    for left, x in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(x, 0)
+        vertical = same | down
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | full & ~(across | up), up & across
+        distance += bool(more & top) - bool(less & top)
+        if distance - left > edits:
+            return False
+        more = more << 1 | 1
+        up, down = (less << 1 | ~(vertical | more)) & full, more & vertical & full
+    return distance <= edits
+
+
+def alike(a: str, b: str) -> bool:
+    """Whether two lines are within the edits that their length allows."""
+    one, two = a.encode().split(), b.encode().split()
+    if max(len(one), len(two)) < SHARE:
+        one, two = a, b
+    return within(one, two, allowed_edits(max(len(one), len(two))))
+
+
+@lru_cache(maxsize=10_000)
+def key_places(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and number of edits of every substring that a line of
+    ``size`` symbols has a key for.
+
+    Of ``k`` edits, at most ``i`` lie before the i-th segment or at most
+    ``k - i`` behind it; that bounds its shift from both sides.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(i, other, edits)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(F.substring(line, start + shift, size), other, F.lit(i)))
-    return F.array(*keys)
+    def segments(length: int, k: int) -> list[tuple[int, int]]:
+        cuts = [i * length // (k + 1) for i in range(k + 2)]
+        return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+    places = set()
+    for longer in range(size, size + EDITS + 1):
+        k = allowed_edits(longer)
+        if longer - size <= k:
+            places |= {(start, length, k) for start, length in segments(size, k)}
+    k = allowed_edits(size)
+    for shorter in range(k + 1):
+        for i, (start, length) in enumerate(segments(size - shorter, k)):
+            for shift in range(max(-i, shorter - (k - i)), min(i, shorter + k - i) + 1):
+                places.add((start + shift, length, k))
+    return tuple(np.array(c) for c in zip(*sorted(p for p in places if p[0] >= 0 and p[0] + p[1] <= size and p[2])))
+
+
+def _keys(symbols: np.ndarray, sizes: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines whose symbols lie one after the other, and each key's line."""
+    up, down = powers(len(symbols) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * up[:len(symbols)], dtype=np.uint64)])
+    first, keys, owners = np.cumsum(sizes) - sizes, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for size in np.unique(sizes).tolist():
+        lines = np.flatnonzero(sizes == size)
+        start, length, edits = key_places(size)
+        at = first[lines][:, None] + start
+        content = (total[at + length] - total[at]) * down[at]
+        keys.append(mix(content + (length * 8 + edits * 2 + salt).astype(np.uint64)).ravel())
+        owners.append(np.repeat(lines, len(start)))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines, and the line of each: similar lines share at least one.
+    A line of nine words can be similar to longer and to shorter ones."""
+    sizes = np.array([len(line.encode().split()) for line in lines])
+    words = np.flatnonzero(sizes >= SHARE - 1)
+    few = np.flatnonzero(sizes < SHARE)
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    if len(words):
+        keys, owners = _keys(word_hashes("\n".join([lines[i] for i in words]).encode()), sizes[words], 0)
+        found.append((keys, words[owners]))
+    if len(few):
+        text = "".join([lines[i] for i in few]).encode("utf-32-le")
+        keys, owners = _keys(mix(np.frombuffer(text, np.uint32).astype(np.uint64) + np.uint64(1)),
+                             np.array([len(lines[i]) for i in few]), 1)
+        found.append((keys, few[owners]))
+    return np.concatenate([k for k, _ in found]), np.concatenate([o for _, o in found])
+
+
+def line_name(line: str) -> int:
+    """The name that Spark's ``xxhash64`` gives a line."""
+    name = xxhash.xxh64_intdigest(line.encode(), 42)
+    return name - (1 << 64) if name >> 63 else name
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``(key, node)`` of every line that may be edited, once for each task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for _, texts in text_slices(batches, text=0):
+            new = {}
+            for text in texts:
+                for line in text.split("\n"):
+                    if len(line) >= SHORTEST and not line.isspace():
+                        name = line_name(line)
+                        if name not in seen:
+                            seen.add(name)
+                            new[name] = line
+            if len(seen) > 1_000_000:
+                seen.clear()
+            keys, owners = line_keys(list(new.values()))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.array(list(new), np.int64)[owners])],
+                                             names=["key", "node"])
+
+    return docs.select("text").mapInArrow(run, "key bigint, node bigint")
+
+
+def _alike_pairs(pairs: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [alike(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
+
+    return pairs.select("src", "dst", "a_line", "b_line").mapInArrow(run, "src bigint, dst bigint")
+
+
+def _parity(line: str) -> np.ndarray:
+    """Words flip bits: an edit of a line changes two bits at most."""
+    flips = np.bincount((word_hashes(line.encode()) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
+
+
+def _joining_links(group: pa.Table) -> pa.Table:
+    """Links between similar lines of different parts, as few as join them."""
+    lines, node, asking = group["line"].to_pylist(), group["node"].to_numpy(), group["asking"].to_numpy()
+    part, bits = group["component"].to_numpy().copy(), np.array([_parity(line) for line in lines]).reshape(-1, 4)
+    rows, found = np.flatnonzero(~asking), []
+    for i in np.flatnonzero(asking):
+        apart = np.bitwise_count(bits[rows] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        # An edited character may split a word: three words change then.
+        for j in rows[(apart <= 3 * EDITS) & (part[rows] != part[i])].tolist():
+            if part[i] != part[j] and alike(lines[i], lines[j]):
+                found.append((node[i], node[j]))
+                part[part == part[j]] = part[i]
+    src, dst = zip(*found) if found else ((), ())
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(id, at, line, name, length)`` of every line that is not blank."""
+    """``(id, at, line, name)`` of every line that is not blank."""
     return (docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("length", F.length("line")).filter(F.col("line").rlike(r"\S"))
-            .withColumn("name", F.xxhash64("line")))
-
-
-def letter_counts(line: Column) -> Column:
-    """How often twelve frequent letters occur, modulo 32 each, in one number."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).bitwiseAND(F.lit(31)) for c in LETTERS]
-    return sum((F.shiftleft(n.cast("bigint"), 5 * i) for i, n in enumerate(counts)), F.lit(0).cast("bigint"))
-
-
-def letters_apart(a: Column, b: Column) -> Column:
-    """How far two numbers of letter counts differ at least; an edit adds two at most."""
-    def apart(i: int) -> Column:
-        gap = (F.shiftright(a, 5 * i) - F.shiftright(b, 5 * i)).bitwiseAND(F.lit(31))
-        return F.least(gap, 32 - gap)
-
-    return sum((apart(i) for i in range(len(LETTERS))), F.lit(0))
-
-
-def allowed_edits(a: Column, b: Column) -> Column:
-    """Most edits between similar lines of these lengths."""
-    return F.greatest(F.lit(EDITS), F.floor(F.greatest(a, b) / SHARE).cast("int"))
-
-
-def run_keys(line: Column, length: Column) -> Column:
-    """Keys of a line's runs of ``RUN`` words, each with a band of lengths.
-
-    Of every ``WINDOW`` runs of a line with many words, the one with the least
-    hash counts, so lines that share ``WINDOW`` runs in a row share a key.  The
-    bands are those of the line and of the shortest line similar to it.
-    """
-    def least(runs: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(runs) - (WINDOW - 1))
-        return F.when(F.size(runs) <= ALL_RUNS, runs).otherwise(
-            F.transform(starts, lambda i: F.array_min(F.slice(runs, i, WINDOW))))
-
-    def runs(words: Column) -> Column:
-        starts = F.when(F.size(words) >= RUN, F.sequence(F.lit(1), F.size(words) - (RUN - 1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, RUN)))
-
-    def once(value: Column, use: Callable[[Column], Column]) -> Column:
-        # The only element of an array is computed once, not for each use.
-        return F.transform(F.array(value), use)[0]
-
-    def band(length: Column) -> Column:
-        return F.floor(F.log(length) / log(1.25))
-
-    bands = F.array_distinct(F.array(band(length), band(length - allowed_edits(length, length))))
-    chosen = once(once(F.split(line, " "), runs), least)
-    return once(F.array_distinct(chosen), lambda keys: F.flatten(
-        F.transform(bands, lambda b: F.transform(keys, lambda key: F.xxhash64(key, b)))))
-
-
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """``(a, b)``: names of lines that share a run of words or a segment and
-    have nearly the same letters.  Every two different lines that are alike
-    are among them."""
-    def keyed(lines: DataFrame, keys: Column) -> DataFrame:
-        # Rows of one key stay together from here on: the repeated lines go,
-        # and the join needs no other shuffle.
-        return (lines.select(keys.alias("keys"), "name", "length", letter_counts(F.col("line")).alias("letters"))
-                .select(F.explode("keys").alias("key"), "name", "length", "letters")
-                .repartition("key").dropDuplicates(["key", "name"]))
-
-    def joined(a: DataFrame, b: DataFrame, once: Column) -> DataFrame:
-        edits = allowed_edits(F.col("a.length"), F.col("b.length"))
-        return (a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & once
-                                  & (F.abs(F.col("a.length") - F.col("b.length")) <= edits)
-                                  & (letters_apart(F.col("a.letters"), F.col("b.letters")) <= 2 * edits))
-                .select(F.least("a.name", "b.name").alias("a"), F.greatest("a.name", "b.name").alias("b")))
-
-    line, length = F.col("line"), F.col("length")
-    few = lines.filter(F.size(F.split(line, " ")) < FEW_WORDS)
-    runs = keyed(lines, run_keys(line, length))
-    return (joined(runs, runs, F.col("a.name") < F.col("b.name"))
-            .unionByName(joined(keyed(few, segment_keys(line, length)), keyed(few, probe_keys(line, length)),
-                                F.col("a.name") != F.col("b.name"))).distinct())
+            .filter(F.col("line").rlike(r"\S")).withColumn("name", F.xxhash64("line")))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
+
+
+def similar_lines(docs: DataFrame, lines: DataFrame, store) -> DataFrame:
+    """``(src, dst)``: links that connect all lines that are alike, in chains if
+    need be."""
+    keyed = _keyed(docs)
+    leader = F.min("node").over(Window.partitionBy("key"))
+    stars = store(keyed.withColumn("leader", leader).filter("leader != node").select("leader", "node").distinct(), "stars")
+    wanted = _ends(stars.toDF("src", "dst")).withColumnRenamed("node", "name")
+    texts = store(lines.join(wanted, "name", "left_semi").select(F.col("name").alias("node"), "line")
+                  .dropDuplicates(["node"]), "texts")
+    links = store(_alike_pairs(stars.toDF("src", "dst").join(texts.toDF("src", "a_line"), "src")
+                               .join(texts.toDF("dst", "b_line"), "dst")), "links")
+    connected = store(connected_components(_ends(links), links), "connected")
+
+    members = (stars.unionByName(stars.select("leader", F.col("leader").alias("node")).distinct())
+               .join(connected, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    largest = (members.groupBy("leader", "component").count().groupBy("leader")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+               .filter("parts > 1").select("leader", "largest"))
+    rest = store(members.join(largest, "leader").withColumn("outside", F.col("component") != F.col("largest"))
+                 .join(texts.select("node", F.length("line").alias("n")), "node"), "rest")
+    more = store(deal(rest, F.col("n"), BLOCK_CHARS).join(texts, "node").groupBy("leader", "i", "j")
+                 .applyInArrow(_joining_links, "src bigint, dst bigint"), "more-links")
+    return links.unionByName(more)
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,18 +246,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     lines = _lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    pairs = store(similar_lines(lines.filter(F.col("length") >= SHORTEST)), "pairs")
-    wanted = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
-    texts = store(lines.join(wanted, "name", "left_semi").select("name", "line").dropDuplicates(["name"]), "texts")
-    # A fixed number of partitions: the pairs are few bytes but much work.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = store(pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-                  .repartition(tasks, "a", "b")
-                  .withColumn("edits", allowed_edits(F.length("left"), F.length("right")))
-                  .filter(F.expr("levenshtein(left, right, edits)") >= 0)
-                  .select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
-    ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
-    parts = connected_components(ends, links).select(F.col("node").alias("name"), F.col("component").alias("part"))
+    links = similar_lines(docs.select(F.col(text_col).alias("text")), lines, store)
+    parts = connected_components(_ends(links), links).select(F.col("node").alias("name"), F.col("component").alias("part"))
 
     # The lines that are found again, with the document that keeps them.
     seen = store(lines.groupBy("name").agg(F.min("id").alias("first"), F.count("*").alias("n")), "seen")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsbook.llm.batches import text_slices
-from oddsbook.llm.groups import attach
+from oddsbook.llm.groups import attach, deal
 from oddsbook.llm.shingles import mix, shingle_set
 from oddsbook.operators.graph import connected_components
 from oddsbook.session import new_run_dir
@@ -149,21 +149,6 @@ def _confirmed(pairs: DataFrame) -> DataFrame:
     return pairs.select("src", "dst", "a_set", "b_set").mapInArrow(run, "src bigint, dst bigint")
 
 
-def _dealt(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Deal neighbourhoods into blocks in which every outside member meets all
-    members.  ``asking`` marks the outside members to be compared."""
-    sizes = rows.groupBy("leader").agg(
-        F.ceil(F.sum(weight) / limit).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("outside"), weight)) / limit).alias("outer_blocks"))
-    rows = rows.join(sizes, "leader").withColumn("place", F.xxhash64("node"))
-    first = F.lit(0).cast("bigint")
-    everyone = rows.withColumn("i", F.pmod("place", "blocks")).withColumn(
-        "j", F.explode(F.sequence(first, F.col("outer_blocks") - 1))).withColumn("asking", F.lit(False))
-    asking = rows.filter("outside").withColumn("j", F.pmod("place", "outer_blocks")).withColumn(
-        "i", F.explode(F.sequence(first, F.col("blocks") - 1))).withColumn("asking", F.lit(True))
-    return everyone.unionByName(asking.select(everyone.columns)).drop("place", "blocks", "outer_blocks")
-
-
 def _close(group: pa.Table) -> pa.Table:
     """Members with a close sketch in another part."""
     sketches = np.array(group["sketch"].to_pylist(), np.int64).reshape(group.num_rows, -1).view(np.uint64)
@@ -248,10 +233,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .filter("parts > 1").select("leader", "largest"))
     rest = (members.join(largest, "leader").withColumn("outside", F.col("component") != F.col("largest"))
             .join(sketches, "node").select("leader", "node", "n", "component", "outside", "sketch"))
-    close = store(_dealt(store(rest, "rest"), F.lit(1), BLOCK).groupBy("leader", "i", "j").applyInArrow(
+    close = store(deal(store(rest, "rest"), F.lit(1), BLOCK).groupBy("leader", "i", "j").applyInArrow(
         _close, "leader bigint, node bigint, n bigint, component bigint, outside boolean").distinct(), "close")
     payload = full_sets(close.select("node").distinct(), "close-sets").join(sketches.select("node", "sketch"), "node")
-    more = store(_dealt(close, F.col("n"), BLOCK_SHINGLES).join(payload, "node").groupBy("leader", "i", "j").applyInArrow(
+    more = store(deal(close, F.col("n"), BLOCK_SHINGLES).join(payload, "node").groupBy("leader", "i", "j").applyInArrow(
         _joining_links, "src bigint, dst bigint"), "more-links")
     final = parts(links.unionByName(more)) if more.limit(1).count() else connected
     named = store(nodes.join(final, "node", "left").withColumn("component", F.coalesce("component", "node")), "named")

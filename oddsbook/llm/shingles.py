@@ -15,7 +15,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and of its inverse."""
     with np.errstate(over="ignore"):
         step = np.full(n, BASE, np.uint64)
@@ -24,7 +24,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
         return np.multiply.accumulate(step), np.multiply.accumulate(back)
 
 
-_UP, _DOWN = _powers(1 << 16)
+_UP, _DOWN = powers(1 << 16)
 
 
 def word_hashes(raw: bytes) -> np.ndarray:
@@ -32,7 +32,7 @@ def word_hashes(raw: bytes) -> np.ndarray:
     global _UP, _DOWN
     data = np.frombuffer(raw, np.uint8)
     if len(data) > len(_UP):
-        _UP, _DOWN = _powers(2 * len(data))
+        _UP, _DOWN = powers(2 * len(data))
     ink = (data != 32) & ((data < 9) | (data > 13))
     edge = np.flatnonzero(np.diff(ink.view(np.int8), prepend=0, append=0))
     starts, ends = edge[::2], edge[1::2]

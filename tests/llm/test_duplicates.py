@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from oddsbook.llm import jaccard_join, line_dedup
 
@@ -66,22 +64,66 @@ def test_a_repeated_row_stays_once(spark):
     assert sorted(r.doc_id for r in kept) == [1, 3]
 
 
-def test_similar_strings_share_a_segment(spark):
-    rng = random.Random(5)
-    pairs = []
-    for _ in range(3000):
-        a = "".join(rng.choice("abc") for _ in range(rng.randint(4, 14)))
-        b = list(a)
-        for _ in range(rng.randint(0, 2)):
-            place = rng.randrange(len(b))
-            b[place:place + rng.randint(0, 1)] = rng.choice(["", "a", "b"])
-        pairs.append(sorted((a, "".join(b)), key=len))
-    rows = spark.createDataFrame([p for p in pairs if len(p[0]) > 3], "a string, b string").filter(
-        F.levenshtein("a", "b") <= line_dedup.EDITS)
-    missed = ~F.arrays_overlap(line_dedup.segment_keys(F.col("a"), F.length("a")),
-                               line_dedup.probe_keys(F.col("b"), F.length("b")))
-    far = line_dedup.letters_apart(*(line_dedup.letter_counts(F.col(c)) for c in "ab")) > 2 * line_dedup.EDITS
-    assert rows.count() > 1000 and rows.filter(missed | far).count() == 0
+def edits(a, b):
+    """Edit distance, cell by cell."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def edited(rng, symbols, count, new):
+    """A copy with up to ``count`` symbols inserted, deleted or replaced."""
+    out = list(symbols)
+    for _ in range(count):
+        place = rng.randrange(len(out))
+        out[place:place + rng.randint(0, 1)] = rng.choice([[], [new()]])
+    return out
+
+
+def similar(a, b):
+    """The definition of similar lines, spelled out."""
+    if max(len(a.split()), len(b.split())) >= 10:
+        a, b = a.split(), b.split()
+    return edits(a, b) <= min(3, max(len(a), len(b)) // 10)
+
+
+def made_up_lines(seed, groups, copies):
+    rng = random.Random(seed)
+    lines = []
+    for _ in range(groups):
+        words = ["".join(rng.choice("abcdefgh") for _ in range(9)) for _ in range(rng.choice([5, 8, 9, 10, 11, 20, 35, 130]))]
+        for _ in range(copies):
+            own = edited(rng, words, rng.randint(0, 4), lambda: rng.choice(words + ["new"]))
+            text = " ".join(own)
+            lines.append("".join(edited(rng, text, rng.randint(0, 3), lambda: rng.choice("ab "))))
+    return [line for line in lines if len(line) >= 40]
+
+
+def test_similar_lines_share_a_key():
+    lines = made_up_lines(5, 200, 6)
+    keys = [set() for _ in lines]
+    for key, line in zip(*(x.tolist() for x in line_dedup.line_keys(lines))):
+        keys[line].add(key)
+    found = 0
+    for at in range(0, len(lines) - 6):
+        for other in range(at + 1, at + 6):
+            assert line_dedup.alike(lines[at], lines[other]) == similar(lines[at], lines[other])
+            if similar(lines[at], lines[other]):
+                found += 1
+                assert keys[at] & keys[other]
+    assert found > 200
+
+
+def test_line_removal_equals_brute_force(spark):
+    lines = made_up_lines(6, 25, 8)
+    links = [(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i]) if similar(a, b)]
+    first = components(len(lines), links)
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    got = {r.doc_id: r.n_removed for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert got == {i: int(first[i] != i) for i in range(len(lines))} and 20 < sum(got.values())
 
 
 def test_later_copies_of_lines_go(spark):
@@ -105,19 +147,3 @@ def test_longer_lines_may_differ_more(spark):
                                  "doc_id bigint, text string")
     got = {r.doc_id: r.n_removed for r in line_dedup.deduplicate_lines(docs).collect()}
     assert got == {0: 0, 1: 1, 2: 1, 3: 0}
-
-
-def test_lines_within_a_tenth_of_their_words_share_a_key(spark):
-    rng = random.Random(9)
-    pairs = []
-    for _ in range(1500):
-        a = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(rng.randint(10, 90))]
-        b = list(a)
-        for _ in range(len(a) // 10):
-            place = rng.randrange(len(b))
-            b[place:place + rng.randint(0, 1)] = rng.choice([[], ["word"]])
-        pairs.append((" ".join(a), " ".join(b)))
-    rows = spark.createDataFrame(pairs, "a string, b string").withColumn(
-        "edits", line_dedup.allowed_edits(F.length("a"), F.length("b"))).filter("levenshtein(a, b) <= edits")
-    keys = [line_dedup.run_keys(F.col(c), F.length(c)) for c in "ab"]
-    assert rows.count() > 300 and rows.filter(~F.arrays_overlap(*keys)).count() == 0
