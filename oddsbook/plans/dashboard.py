@@ -16,7 +16,7 @@ from oddsbook.functions.columns import (display_date, matches_team, outcome, rat
                                         team_side)
 from oddsbook.operators.peaks import DEFAULT_CAP, max_rates as _max_rates, rows_at_peak as _rows_at_peak
 from oddsbook.operators.settlement import settle
-from oddsbook.sources.tables import Repository, open_repository, read_table
+from oddsbook.sources.tables import Repository, of_events, open_repository, read_table
 
 # A team and market type used when a caller gives none: a club present at
 # every scale of the sample repository, with an accented name.
@@ -24,8 +24,6 @@ DEFAULT_TEAM = "Éviver FC"
 DEFAULT_MARKET_TYPE = "match_odds"
 # A second club that has met DEFAULT_TEAM, for head-to-head listings.
 DEFAULT_OPPONENT = "Dunvale"
-# Most event ids that are passed to a scan as values; more are joined only.
-MOST_LISTED_EVENTS = 1000
 
 
 def _repo(spark: SparkSession, root: str | Repository) -> Repository:
@@ -63,24 +61,13 @@ def _team_event_rows(repo: Repository, team: str) -> DataFrame:
             .select("event_id", "event_name", "event_date"))
 
 
-def _event_rates(repo: Repository, events: DataFrame) -> DataFrame:
-    """Committed rates, read for the given events only where they are few.
-
-    Their ids go to the scan as values, so files and row groups of other events
-    are skipped.
-    """
-    ids = [r.event_id for r in events.select("event_id").distinct().limit(MOST_LISTED_EVENTS + 1).collect()]
-    rates = repo.rates()
-    return rates.filter(F.col("event_id").isin(ids)) if len(ids) <= MOST_LISTED_EVENTS else rates
-
-
 def rate_history(spark: SparkSession, root, team: str = DEFAULT_TEAM) -> DataFrame:
     """Every committed tick of a team's matches with its runner and event."""
     repo = _repo(spark, root)
     events = _team_event_rows(repo, team)
     inst = repo.instances().select("event_id", "instance_id", "instance_name",
                                    "market_type", "result")
-    return (_event_rates(repo, events)
+    return (of_events(repo.rates(), events)
             .join(inst, ["event_id", "instance_id"])
             .join(events, "event_id")
             .select("event_name", "event_date", "instance_name", "market_type", "result",
@@ -92,7 +79,7 @@ def team_market_types(spark: SparkSession, root, team: str = DEFAULT_TEAM) -> Da
     repo = _repo(spark, root)
     events = _team_event_rows(repo, team).select("event_id")
     inst = repo.instances().join(events, "event_id", "left_semi")
-    traded = inst.join(_event_rates(repo, events).select("event_id", "instance_id"),
+    traded = inst.join(of_events(repo.rates(), events).select("event_id", "instance_id"),
                        ["event_id", "instance_id"], "left_semi")
     return (traded.groupBy("market_type")
             .agg(F.min("instance_id").alias("first_instance_id"))
@@ -112,8 +99,8 @@ def peak_rates(spark: SparkSession, root, team: str = DEFAULT_TEAM,
             .filter(F.lower("market_type") == F.lower(F.lit(market_type)))
             .join(events.select("event_id"), "event_id", "left_semi")
             .select("event_id", "instance_id", "instance_name", "market_type", "result"))
-    rates = _event_rates(repo, events).join(inst.select("event_id", "instance_id"),
-                                            ["event_id", "instance_id"], "left_semi")
+    rates = of_events(repo.rates(), events).join(
+        inst.select("event_id", "instance_id"), ["event_id", "instance_id"], "left_semi")
     peaks = _rows_at_peak(rates.select("event_id", "instance_id", "rate", "ts"), cap)
     return (peaks.join(inst, ["event_id", "instance_id"])
             .join(events, "event_id")

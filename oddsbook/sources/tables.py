@@ -38,6 +38,9 @@ RELOADED = "reloaded_event"
 # so a reader of a few events skips the rest by the files' statistics.
 RATE_ORDER = ("event_id", "instance_id", "ts")
 
+# Most event ids that are passed to a scan as values; more are joined only.
+MOST_LISTED_EVENTS = 1000
+
 # Schemas of the repository tables, used when a root holds no copy yet.
 REPOSITORY_SCHEMAS = {
     "match_event": (
@@ -206,6 +209,16 @@ def committed_only(children: DataFrame, events: DataFrame) -> DataFrame:
     return children.join(keys, ["event_id", "load_id"], "left_semi").select(*children.columns)
 
 
+def of_events(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """``rows``, read for the given events only where these are few.
+
+    Their ids go to the scan as values, so files and row groups that hold other
+    events are skipped.  Of more events, all rows are returned.
+    """
+    ids = [r.event_id for r in events.select("event_id").distinct().limit(MOST_LISTED_EVENTS + 1).collect()]
+    return rows.filter(F.col("event_id").isin(ids)) if len(ids) <= MOST_LISTED_EVENTS else rows
+
+
 def register_views(repo: Repository, committed: bool = True) -> None:
     """Register the repository tables as temporary views for Spark SQL.
 
