@@ -47,6 +47,13 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
     """Whether the edit distance is at most ``edits``; one number's bits hold a column."""
     if abs(len(a) - len(b)) > edits:
         return False
+    start, stop = 0, min(len(a), len(b))
+    while start < stop and a[start] == b[start]:
+        start += 1
+    end = 0
+    while end < stop - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    a, b = a[start:len(a) - end], b[start:len(b) - end]
     if not a or not b:
         return True
     places: dict = {}
@@ -67,9 +74,10 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
     return distance <= edits
 
 
-def alike(a: str, b: str) -> bool:
-    """Whether two lines are within the edits that their length allows."""
-    one, two = a.encode().split(), b.encode().split()
+def alike(a: str, b: str, a_words: list[bytes] | None = None, b_words: list[bytes] | None = None) -> bool:
+    """Whether two lines are within the edits that their length allows.  Their
+    words may be passed where a line is compared often."""
+    one, two = a_words or a.encode().split(), b_words or b.encode().split()
     if max(len(one), len(two)) < SHARE:
         one, two = a, b
     return within(one, two, allowed_edits(max(len(one), len(two))))
@@ -180,12 +188,12 @@ def _joining_links(group: pa.Table) -> pa.Table:
     """Links between similar lines of different parts, as few as join them."""
     lines, node, asking = group["line"].to_pylist(), group["node"].to_numpy(), group["asking"].to_numpy()
     part, bits = group["component"].to_numpy().copy(), np.array([_parity(line) for line in lines]).reshape(-1, 4)
-    rows, found = np.flatnonzero(~asking), []
+    words, rows, found = [line.encode().split() for line in lines], np.flatnonzero(~asking), []
     for i in np.flatnonzero(asking):
         apart = np.bitwise_count(bits[rows] ^ bits[i]).sum(axis=1, dtype=np.int64)
         # An edited character may split a word: three words change then.
         for j in rows[(apart <= 3 * EDITS) & (part[rows] != part[i])].tolist():
-            if part[i] != part[j] and alike(lines[i], lines[j]):
+            if part[i] != part[j] and alike(lines[i], lines[j], words[i], words[j]):
                 found.append((node[i], node[j]))
                 part[part == part[j]] = part[i]
     src, dst = zip(*found) if found else ((), ())
@@ -195,7 +203,7 @@ def _joining_links(group: pa.Table) -> pa.Table:
 def _lines(docs: DataFrame) -> DataFrame:
     """``(id, at, line, name)`` of every line that is not blank."""
     return (docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .filter(F.col("line").rlike(r"\S")).withColumn("name", F.xxhash64("line")))
+            .filter(F.btrim("line", F.lit(" \t\r\x0b\x0c")) != "").withColumn("name", F.xxhash64("line")))
 
 
 def _ends(links: DataFrame) -> DataFrame:
