@@ -37,12 +37,19 @@ def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
     return marks.select(F.col(BATCH_COLUMN).cast("long"), F.col(ATTEMPT_COLUMN).cast("string"))
 
 
+def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed attempt of one micro-batch; reads that batch's marker only."""
+    mark = read_or_none(spark, os.path.join(root, COMMITS, f"{BATCH_COLUMN}={batch_id}"))
+    row = None if mark is None else mark.select(F.col(ATTEMPT_COLUMN).cast("string")).first()
+    return row and row[0]
+
+
 def begin_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
     """A new attempt id for ``batch_id``, or None if it is committed already."""
-    done = committed_attempts(spark, root).filter(F.col(BATCH_COLUMN) == batch_id)
-    if done.limit(1).count():
+    if committed_attempt(spark, root, batch_id) is not None:
         return None
-    return uuid.uuid4().hex[:16]
+    # The letter in front keeps an id of digits from being read as a number.
+    return "a" + uuid.uuid4().hex[:16]
 
 
 def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
