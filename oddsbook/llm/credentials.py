@@ -15,11 +15,11 @@ import re
 from pyspark.sql import DataFrame
 
 from oddsbook.llm.automaton import infer, log_likelihood
-from oddsbook.llm.spans import Finder, Span, find_spans, free_of, labelled_texts
+from oddsbook.llm.spans import Covered, Finder, Span, by_hash, find_spans, labelled_texts
 
 KINDS = ("assign", "access", "hex")
 SAMPLE_ROWS = 5000
-EXAMPLES = 1000  # most examples of a kind that an automaton learns from
+EXAMPLES = 1000  # most examples of a kind that an automaton learns from, chosen by hash
 LONGEST = 100  # symbols of an example that an automaton learns from
 MARGIN = 0.7  # least gain in log probability per symbol over ordinary text
 
@@ -62,13 +62,13 @@ def fit(texts: list[str]) -> tuple[dict[int, list], list] | None:
             value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
             if not value.isdigit():  # plain numbers say nothing about the format
                 examples[kind].add(value[:LONGEST])
-        if len(ordinary) < EXAMPLES:
-            # Open candidates are not yet known to be ordinary.
-            ordinary |= {m[0] for m in WORD.finditer(text)
-                         if not is_candidate(m[0]) and free_of((m.start(), 0, m.end()), found)}
+        covered = Covered(found)
+        # Open candidates are not yet known to be ordinary.
+        ordinary |= {m[0] for m in WORD.finditer(text)
+                     if not is_candidate(m[0]) and covered.free(m.start(), m.end())}
 
     def learn(values: set[str]) -> list:
-        return infer(v.translate(CLASSES) for v in sorted(values)[:EXAMPLES])
+        return infer(v.translate(CLASSES) for v in by_hash(values)[:EXAMPLES])
 
     formats = {kind: learn(values) for kind, values in examples.items() if len(values) >= 5}
     return (formats, learn(ordinary)) if formats and ordinary else None
@@ -86,14 +86,14 @@ def make_finder(model: tuple[dict[int, list], list] | None) -> Finder:
         out = []
         for text in texts:
             base, added = pattern_spans(text), []
+            covered = Covered(base)
             for m in CANDIDATE.finditer(text) if model else ():
                 token = m[0]
                 if not is_candidate(token):
                     continue
                 gain, kind = score(token)
-                span = (m.start(), kind, m.end())
-                if gain >= MARGIN and free_of(span, base):
-                    added.append(span)
+                if gain >= MARGIN and covered.free(m.start(), m.end()):
+                    added.append((m.start(), kind, m.end()))
             out.append((base, added))
         return out
 

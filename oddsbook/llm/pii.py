@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from oddsbook.llm.crf import SkipChainCRF
-from oddsbook.llm.spans import Finder, Span, find_spans, free_of, labelled_texts
+from oddsbook.llm.spans import Covered, Finder, Span, find_spans, labelled_texts
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 5000
@@ -155,7 +155,8 @@ def make_finder(model: SkipChainCRF | None) -> Finder:
                 if (node - 1, node) in linked and own and own[-1][1:] == (kind, graph.spans[node - 1][1]):
                     start = own.pop()[0]  # neighbouring tokens of one mention
                 own.append((start, kind, end))
-        return [(b, [s for s in a if free_of(s, b)] if a else a) for b, a in zip(base, added)]
+        covered = [Covered(b) for b in base]
+        return [(b, [s for s in a if c.free(s[0], s[2])]) for b, a, c in zip(base, added, covered)]
 
     return find
 

@@ -6,9 +6,10 @@ puts them in order of start and then of kind.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator
-from hashlib import sha256
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b, sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -27,9 +28,28 @@ def join_spans(spans: list[Span], kinds: tuple[str, ...]) -> str:
     return ",".join(f"{kinds[k]}:{start}:{end}" for start, k, end in sorted(spans))
 
 
-def free_of(span: Span, taken: list[Span]) -> bool:
-    """Whether a span overlaps none of the taken ones."""
-    return all(span[2] <= start or end <= span[0] for start, _, end in taken)
+class Covered:
+    """The stretches of a text that spans cover, for quick overlap checks."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        """Whether nothing between ``start`` and ``end`` is covered."""
+        last = bisect_left(self.starts, end)
+        return not last or self.ends[last - 1] <= start
+
+
+def by_hash(values: Iterable[str]) -> list[str]:
+    """Distinct values in an order that has nothing to do with how they are spelt."""
+    return sorted(set(values), key=lambda v: (blake2b(v.encode("utf-8", "surrogatepass"), digest_size=8).digest(), v))
 
 
 def find_spans(docs: DataFrame, kinds: tuple[str, ...], make_finder: Callable[[], Finder],

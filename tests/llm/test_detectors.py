@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -67,6 +68,45 @@ def test_long_tokens_are_scored_to_their_end():
     assert [len(added) for _, added in find([start, start + "/more-ordinary-words" * 40])] == [1, 0]
 
 
+def test_examples_come_from_many_texts(monkeypatch):
+    # Invented words and keys; the texts are in alphabetical order.
+    rng = random.Random(6)
+    texts = sorted(f"{a}{b}word-{i:04d}x " * 3 + "".join(rng.choice("0123456789abcdef") for _ in range(32))
+                   for i, (a, b) in enumerate((a, b) for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"))
+    learned = []
+    monkeypatch.setattr(credentials, "EXAMPLES", 100)
+    monkeypatch.setattr(credentials, "infer", lambda words: learned.append(len(list(words))) or [])
+    monkeypatch.setattr(credentials, "by_hash", lambda values: learned.append(spans.by_hash(values)) or learned[-1])
+    credentials.fit(texts)
+    keys, keys_used, words, words_used = learned
+    assert keys_used == words_used == 100 and len(keys) == len(words) == 26 * 26
+    assert len({w[0] for w in words[:100]}) > 20 and len({k[0] for k in keys[:100]}) > 12
+
+
+def test_overlaps_equal_a_plain_comparison():
+    rng = random.Random(7)
+    for _ in range(300):
+        taken = [(s, 0, s + rng.randint(1, 9)) for s in rng.choices(range(60), k=rng.randint(0, 8))]
+        covered = spans.Covered(taken)
+        for start in range(0, 60, 3):
+            end = start + rng.randint(1, 6)
+            assert covered.free(start, end) == all(end <= s or e <= start for s, _, e in taken)
+
+
+def test_very_long_texts_take_seconds():
+    # Invented phone numbers, addresses and keys.
+    rng = random.Random(8)
+    lines = [f"call +1 (0{i % 90 + 10}) 555-{i:05d} or u{i}@mail.example.com, later 555-{i:05d}; token={rng.getrandbits(128):032x}"
+             for i in range(7000)]
+    short, text = ["\n".join(lines[i:i + 5]) for i in range(0, 300, 5)], "\n".join(lines)
+    assert len(text) > 600_000
+    for module in (pii, credentials):
+        find = module.make_finder(module.fit(short))
+        start = time.process_time()
+        (base, _), = find([text])
+        assert len(base) >= 2 * len(lines) and time.process_time() - start < 30
+
+
 def test_rare_kinds_are_learned_from_all_documents(spark):
     # Invented credentials and phone numbers, too rare for a sample of 20 documents.
     rng = random.Random(3)
