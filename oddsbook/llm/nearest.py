@@ -75,6 +75,16 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors; of rows with the same id, the one with the smallest vector."""
+    ids, vectors = rows["id"].to_numpy(), _matrix(rows["v"])
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    order = np.lexsort((*vectors.T[::-1], ids))
+    first = np.unique(ids[order], return_index=True)[1]
+    return ids[order[first]], vectors[order[first]]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` nearest vectors of every query.
@@ -82,6 +92,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     The score is the Euclidean distance in double precision.  Ties go to the
     smaller id, and a vector with the query's id is no neighbour.  Null, zero
     and non-finite vectors take no part; only vectors of equal length meet.
+    Repeated rows count once; of different vectors with one id, the smallest
+    counts.  An empty table has no neighbours.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.filter(F.col(id_col).isNotNull() & usable(vector_col)).select(
@@ -100,9 +112,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if rows.num_rows and wanted.num_rows:
-            ids = rows["id"].to_numpy()
-            index = ProjectionIndex(_matrix(rows["v"]))
-            for own, query in zip(wanted["id"].to_pylist(), _matrix(wanted["v"])):
+            # Rows with the same id always share a block.
+            ids, known = _one_per_id(rows)
+            index = ProjectionIndex(known)
+            for own, query in zip(*_one_per_id(wanted)):
                 at, distance = index.search(query, k, ids, own)
                 out.append((np.full(len(at), own), ids[at], distance))
         return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))

@@ -1,6 +1,7 @@
 """Web archives as a round trip, and nearest vectors against brute force."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from oddsbook.llm import nearest, warc
 
@@ -37,3 +38,14 @@ def test_nearest_vectors(spark, monkeypatch):
         distance[query] = np.inf
         hits += len(set(found.values()) & set(np.lexsort((np.arange(2000), distance))[:10].tolist()))
     assert hits >= 0.95 * 10 * len(got)
+
+
+def test_repeated_and_missing_vectors(spark):
+    rows = [(i, [float(i), 1.0], "x") for i in range(1, 15)]
+    rows += rows + [(3, [90.0, 1.0], "x")]
+    # Columns that share names with those used inside.
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, block string").withColumn("id", F.lit(7))
+    found = nearest.nearest(table, table.filter("vec_id = 1")).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(i, i + 1, float(i)) for i in range(1, 11)]
+    assert nearest.nearest(table.filter("false"), table).count() == 0
+    assert nearest.nearest(table, table.filter("false")).count() == 0
