@@ -2,6 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from oddsbook import session
+from oddsbook.operators import normalize
 from oddsbook.plans import dashboard, feed_checks, ingest, reports, store
 
 JOBS = [
@@ -55,3 +59,16 @@ def test_rate_dedupe_reuses_the_join_partitioning(spark, sf001):
     above_join = text.split("SortMergeJoin")[0]
     assert "HashAggregate" in above_join
     assert "Exchange" not in above_join
+
+
+def test_tasks_of_the_rate_dedupe_do_not_grow_with_the_ticks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    event, runner = F.format_string("e%d", F.col("id") % 9), F.format_string("1.1_%d", F.col("id") % 900)
+    ticks = spark.range(18_000).select(
+        event.alias("event_id"), runner.alias("instance_id"), F.struct(F.col("id") + 1).alias("replay_key"),
+        F.timestamp_seconds("id").alias("ts"), F.lit(2.0).alias("rate"))
+    states = spark.range(900).select(
+        event.alias("event_id"), runner.alias("instance_id"), F.struct(F.lit(0).cast("long")).alias("first_def_key"))
+    rates = normalize.instance_rates(normalize.admit_ticks(ticks, states))
+    tasks = [r["count"] for r in rates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 18_000 and max(tasks) < 2000
