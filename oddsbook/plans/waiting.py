@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsbook.operators.scan import Scan, scan_within_groups
-from oddsbook.session import stage
+from oddsbook.session import stage, task_count
 from oddsbook.sources.tables import Repository, open_repository
 
 # Markets that start before this moment train the model; the others are scored.
@@ -29,9 +29,11 @@ SCHEMA = "event_id string, instance_id string, ts timestamp_ntz, rate double, la
 
 def moments(repo: Repository) -> DataFrame:
     """One row per runner and traded second before the start: rate, label, features."""
+    # Dealt out by runner to as many tasks as the rates need.
+    runner, tasks = ["event_id", "instance_id"], task_count(repo.rates(committed=False))
     times = (repo.instances().filter(F.col("market_time").isNotNull())
-             .groupBy("event_id", "instance_id").agg(F.max("market_time").alias("market_time")))
-    seconds = (repo.rates().join(times, ["event_id", "instance_id"]).filter("ts <= market_time")
+             .groupBy(*runner).agg(F.max("market_time").alias("market_time")).repartition(tasks, *runner))
+    seconds = (repo.rates().repartition(tasks, *runner).join(times, runner).filter("ts <= market_time")
                .groupBy("event_id", "instance_id", "ts").agg(
                    F.min("rate").alias("rate"), F.max("rate").alias("top"), F.max("market_time").alias("market_time")))
     swept = scan_within_groups(
@@ -65,6 +67,9 @@ def better_rate_model(spark: SparkSession, root, split: str = SPLIT_TIME) -> Dat
     train = rows.filter(early)
     if train.isEmpty():
         return spark.createDataFrame([], SCHEMA)
+    # The regression keeps its examples, with all products of features, and reads
+    # them in every iteration: a task gets a bounded number of them.
+    train = train.repartition(task_count(train), "event_id", "instance_id", "ts")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="known"), StandardScaler(inputCol="known", outputCol="scaled", withMean=True),
         PolynomialExpansion(inputCol="scaled", outputCol="features", degree=2),

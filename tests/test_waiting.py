@@ -3,9 +3,11 @@
 import os
 from datetime import datetime, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from oddsbook import session
 from oddsbook.plans import waiting
 from oddsbook.sources.tables import Repository
 
@@ -50,3 +52,17 @@ def test_later_rates_change_labels_only(spark, scratch):
     for s, r in before.items():
         assert all(r[c] == after[s][c] for c in ["rate", *waiting.FEATURES])
     assert waiting.better_rate_model(spark, later, split="2018-01-01 00:00:00").count() == 0
+
+
+def test_training_examples_are_dealt_out_by_their_number(spark, scratch, monkeypatch):
+    repo = repository(spark, scratch, [(s, 2.0 + s % 7) for s in range(90)])
+    tasks, fit = [], Pipeline.fit
+
+    def counted(self, rows):
+        tasks.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, rows)
+
+    monkeypatch.setattr(session, "TASK_ROWS", 5)
+    monkeypatch.setattr(Pipeline, "fit", counted)
+    waiting.better_rate_model(spark, repo)
+    assert sum(tasks) == 90 and max(tasks) < 20
