@@ -7,197 +7,118 @@ ten words are compared by their characters in the same way.
 Lines within ``k`` edits are found by segments.  The shorter line is cut into
 ``k + 1`` of them, of which the edits leave at least one whole.  The other line
 looks up only its substrings that can be such a segment: its length bounds where
-a segment lies and how long it is.  Running hashes make a substring's key as
-cheap as a number.  Pairs are verified by Myers' bit-parallel edit distance.
+a segment lies and how long it is.  Spark's ``levenshtein`` verifies the pairs;
+for words, it compares strings that have one letter for every word.
 
 Lines that share a key are first compared with the smallest of them only, which
-connects copies with one comparison each.  Where that leaves several parts, the
-lines outside the largest one are compared with all others, in bounded blocks.
+connects copies with one comparison each.  Where that leaves several parts of a
+large group, each line is compared with a few others, which connects most lines of
+a group of near copies.  In the end, the lines outside the largest part are
+compared with all others, in bounded blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsbook.llm.batches import text_slices
 from oddsbook.llm.groups import attach, deal
-from oddsbook.llm.shingles import mix, powers, word_hashes
 from oddsbook.operators.graph import connected_components
 from oddsbook.session import new_run_dir
 
 EDITS = 3        # most edits between similar lines
 SHARE = 10       # one edit is allowed for so many words or characters
 SHORTEST = 40    # characters; shorter lines repeat only if they are equal
-BLOCK_CHARS = 4_000_000  # most characters of each side compared at once
+CELL_LINES = 32  # lines of a large group that are compared first
+BLOCK_LINES = 1000  # most lines of each side compared at once
+SPELLINGS = 4    # letters that stand for a word, each in a string of its own
 
 
-def allowed_edits(size: int) -> int:
+def allowed_edits(size: Column) -> Column:
     """Most edits between similar lines of which the longer has ``size`` symbols."""
-    return min(EDITS, size // SHARE)
-
-
-def within(a: Sequence, b: Sequence, edits: int) -> bool:
-    """Whether the edit distance is at most ``edits``; one number's bits hold a column."""
-    if abs(len(a) - len(b)) > edits:
-        return False
-    start, stop = 0, min(len(a), len(b))
-    while start < stop and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < stop - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start:len(a) - end], b[start:len(b) - end]
-    if not a or not b:
-        return True
-    places: dict = {}
-    for i, x in enumerate(a):
-        places[x] = places.get(x, 0) | 1 << i
-    full, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
-    up, down = full, 0
-    for left, x in zip(range(len(b) - 1, -1, -1), b):
-        same = places.get(x, 0)
-        vertical = same | down
-        across = (((same & up) + up) ^ up) | same
-        more, less = down | full & ~(across | up), up & across
-        distance += bool(more & top) - bool(less & top)
-        if distance - left > edits:
-            return False
-        more = more << 1 | 1
-        up, down = (less << 1 | ~(vertical | more)) & full, more & vertical & full
-    return distance <= edits
-
-
-def alike(a: str, b: str, a_words: list[bytes] | None = None, b_words: list[bytes] | None = None) -> bool:
-    """Whether two lines are within the edits that their length allows.  Their
-    words may be passed where a line is compared often."""
-    one, two = a_words or a.encode().split(), b_words or b.encode().split()
-    if max(len(one), len(two)) < SHARE:
-        one, two = a, b
-    return within(one, two, allowed_edits(max(len(one), len(two))))
-
-
-@lru_cache(maxsize=10_000)
-def key_places(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length and number of edits of every substring that a line of
-    ``size`` symbols has a key for.
+    return F.least(F.lit(EDITS), F.floor(size / SHARE).cast("int"))
+
+
+def _words(line: Column) -> Column:
+    return F.split(F.btrim(line, F.lit(" \t\r\x0b\x0c")), r"\s+")
+
+
+def spelled(line: Column) -> Column:
+    """A line as ``alike`` compares it: its number of words, its text if they are
+    few, and strings in which a letter stands for each word.
+
+    The letters of a word are taken from its hash, 14 bits each, so two
+    different words have equal letters in all strings once in 2**56 cases.
+    """
+    # Every four hexadecimal digits are a letter between U+4000 and U+7FFF.
+    digits = F.transform(_words(line), lambda word: F.hex(
+        F.xxhash64(word).bitwiseAND(F.lit(0x3FFF3FFF3FFF3FFF)).bitwiseOR(F.lit(0x4000400040004000))))
+
+    def string(at: int) -> Column:
+        letters = F.transform(digits, lambda d: F.substring(d, 4 * at + 1, 4))
+        return F.decode(F.unhex(F.array_join(letters, "")), "UTF-16BE")
+
+    strings = [string(at) for at in range(SPELLINGS)]
+    n_words = F.size(_words(line))
+    return F.struct(F.when(n_words < SHARE, line).alias("text"), n_words.alias("n_words"), F.array(*strings).alias("words"))
+
+
+def alike(a: Column, b: Column) -> Column:
+    """Whether two ``spelled`` lines are within the edits that their length allows."""
+    def within(one: Column, two: Column, size: Column) -> Column:
+        return F.call_function("levenshtein", one, two, allowed_edits(size)) >= 0
+
+    n_words = F.greatest(a["n_words"], b["n_words"])
+    by_words = reduce(Column.__and__, [within(a["words"][i], b["words"][i], n_words) for i in range(SPELLINGS)])
+    return F.when(n_words >= SHARE, by_words).otherwise(
+        within(a["text"], b["text"], F.greatest(F.length(a["text"]), F.length(b["text"]))))
+
+
+def _places(size: Column) -> Column:
+    """Every substring that a line of ``size`` symbols has a key for, as one
+    number: its start, above 32 bits for its length and the number of edits.
 
     Of ``k`` edits, at most ``i`` lie before the i-th segment or at most
     ``k - i`` behind it; that bounds its shift from both sides.
     """
-    def segments(length: int, k: int) -> list[tuple[int, int]]:
-        cuts = [i * length // (k + 1) for i in range(k + 2)]
-        return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
-
-    places = set()
-    for longer in range(size, size + EDITS + 1):
-        k = allowed_edits(longer)
-        if longer - size <= k:
-            places |= {(start, length, k) for start, length in segments(size, k)}
-    k = allowed_edits(size)
-    for shorter in range(k + 1):
-        for i, (start, length) in enumerate(segments(size - shorter, k)):
-            for shift in range(max(-i, shorter - (k - i)), min(i, shorter + k - i) + 1):
-                places.add((start + shift, length, k))
-    return tuple(np.array(c) for c in zip(*sorted(p for p in places if p[0] >= 0 and p[0] + p[1] <= size and p[2])))
-
-
-def _keys(symbols: np.ndarray, sizes: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of lines whose symbols lie one after the other, and each key's line."""
-    up, down = powers(len(symbols) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * up[:len(symbols)], dtype=np.uint64)])
-    first, keys, owners = np.cumsum(sizes) - sizes, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for size in np.unique(sizes).tolist():
-        lines = np.flatnonzero(sizes == size)
-        start, length, edits = key_places(size)
-        at = first[lines][:, None] + start
-        content = (total[at + length] - total[at]) * down[at]
-        keys.append(mix(content + (length * 8 + edits * 2 + salt).astype(np.uint64)).ravel())
-        owners.append(np.repeat(lines, len(start)))
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of lines, and the line of each: similar lines share at least one.
+    def place(k: int, i: int, shorter: int = 0, shift: int = 0) -> Column:
+        start, end = (F.floor((size - shorter) * at / (k + 1)) for at in (i, i + 1))
+        return (start + shift) * (1 << 32) + (end - start) * (EDITS + 1) + k
+
+    none = F.array().cast("array<bigint>")
+    found, longer = none, none
+    for k in range(1, EDITS + 1):
+        own = [place(k, i, shorter, shift) for shorter in range(k + 1) for i in range(k + 1)
+               for shift in range(max(-i, shorter - (k - i)), min(i, shorter + k - i) + 1)]
+        found = F.when(allowed_edits(size) == k, F.array_distinct(F.array(*own))).otherwise(found)
+        # A longer line may allow for one edit more.
+        longer = F.when((size < k * SHARE) & (size + k >= k * SHARE),
+                        F.array(*[place(k, i) for i in range(k + 1)])).otherwise(longer)
+    return F.concat(found, longer)
+
+
+def _keys(places: Column, part: Callable[[Column, Column], Column]) -> Column:
+    def key(place: Column) -> Column:
+        size = place.bitwiseAND(F.lit((1 << 32) - 1))
+        return F.xxhash64(part((F.shiftright(place, 32) + 1).cast("int"), F.shiftright(size, 2).cast("int")), size)
+
+    return F.transform(places, key)
+
+
+def line_keys(lines: DataFrame) -> DataFrame:
+    """``(key, node)`` of ``lines(node, line)``: similar lines share at least one key.
     A line of nine words can be similar to longer and to shorter ones."""
-    sizes = np.array([len(line.encode().split()) for line in lines])
-    words = np.flatnonzero(sizes >= SHARE - 1)
-    few = np.flatnonzero(sizes < SHARE)
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    if len(words):
-        keys, owners = _keys(word_hashes("\n".join([lines[i] for i in words]).encode()), sizes[words], 0)
-        found.append((keys, words[owners]))
-    if len(few):
-        text = "".join([lines[i] for i in few]).encode("utf-32-le")
-        keys, owners = _keys(mix(np.frombuffer(text, np.uint32).astype(np.uint64) + np.uint64(1)),
-                             np.array([len(lines[i]) for i in few]), 1)
-        found.append((keys, few[owners]))
-    return np.concatenate([k for k, _ in found]), np.concatenate([o for _, o in found])
-
-
-def line_name(line: str) -> int:
-    """The name that Spark's ``xxhash64`` gives a line."""
-    name = xxhash.xxh64_intdigest(line.encode(), 42)
-    return name - (1 << 64) if name >> 63 else name
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``(key, node)`` of every line that may be edited, once for each task."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for _, texts in text_slices(batches, text=0):
-            new = {}
-            for text in texts:
-                for line in text.split("\n"):
-                    if len(line) >= SHORTEST and not line.isspace():
-                        name = line_name(line)
-                        if name not in seen:
-                            seen.add(name)
-                            new[name] = line
-            if len(seen) > 1_000_000:
-                seen.clear()
-            keys, owners = line_keys(list(new.values()))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.array(list(new), np.int64)[owners])],
-                                             names=["key", "node"])
-
-    return docs.select("text").mapInArrow(run, "key bigint, node bigint")
-
-
-def _alike_pairs(pairs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = [alike(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
-
-    return pairs.select("src", "dst", "a_line", "b_line").mapInArrow(run, "src bigint, dst bigint")
-
-
-def _parity(line: str) -> np.ndarray:
-    """Words flip bits: an edit of a line changes two bits at most."""
-    flips = np.bincount((word_hashes(line.encode()) & np.uint64(255)).astype(np.int64), minlength=256) & 1
-    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
-
-
-def _joining_links(group: pa.Table) -> pa.Table:
-    """Links between similar lines of different parts, as few as join them."""
-    lines, node, asking = group["line"].to_pylist(), group["node"].to_numpy(), group["asking"].to_numpy()
-    part, bits = group["component"].to_numpy().copy(), np.array([_parity(line) for line in lines]).reshape(-1, 4)
-    words, rows, found = [line.encode().split() for line in lines], np.flatnonzero(~asking), []
-    for i in np.flatnonzero(asking):
-        apart = np.bitwise_count(bits[rows] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        # An edited character may split a word: three words change then.
-        for j in rows[(apart <= 3 * EDITS) & (part[rows] != part[i])].tolist():
-            if part[i] != part[j] and alike(lines[i], lines[j], words[i], words[j]):
-                found.append((node[i], node[j]))
-                part[part == part[j]] = part[i]
-    src, dst = zip(*found) if found else ((), ())
-    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+    cut = lines.withColumn("words", _words(F.col("line"))).withColumn("n", F.size("words"))
+    cut = cut.select("node", "line", "words",
+                     F.when(F.col("n") >= SHARE - 1, _places(F.col("n"))).alias("word_places"),
+                     F.when(F.col("n") < SHARE, _places(F.length("line"))).alias("letter_places"))
+    none = F.array().cast("array<bigint>")
+    by_words = _keys(F.col("word_places"), lambda start, size: F.slice("words", start, size))
+    by_letters = _keys(F.col("letter_places"), lambda start, size: F.substring("line", start, size))
+    return cut.select(F.explode(F.concat(F.coalesce(by_words, none), F.coalesce(by_letters, none))).alias("key"), "node")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -210,29 +131,45 @@ def _ends(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, store) -> DataFrame:
+def similar_lines(lines: DataFrame, store) -> DataFrame:
     """``(src, dst)``: links that connect all lines that are alike, in chains if
     need be."""
-    keyed = _keyed(docs)
+    keyed = line_keys(lines.filter(F.length("line") >= SHORTEST).select(F.col("name").alias("node"), "line"))
     leader = F.min("node").over(Window.partitionBy("key"))
     stars = store(keyed.withColumn("leader", leader).filter("leader != node").select("leader", "node").distinct(), "stars")
     wanted = _ends(stars.toDF("src", "dst")).withColumnRenamed("node", "name")
     texts = store(lines.join(wanted, "name", "left_semi").select(F.col("name").alias("node"), "line")
-                  .dropDuplicates(["node"]), "texts")
-    links = store(_alike_pairs(stars.toDF("src", "dst").join(texts.toDF("src", "a_line"), "src")
-                               .join(texts.toDF("dst", "b_line"), "dst")), "links")
-    connected = store(connected_components(_ends(links), links), "connected")
-
-    members = (stars.unionByName(stars.select("leader", F.col("leader").alias("node")).distinct())
-               .join(connected, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    largest = (members.groupBy("leader", "component").count().groupBy("leader")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-               .filter("parts > 1").select("leader", "largest"))
-    rest = store(members.join(largest, "leader").withColumn("outside", F.col("component") != F.col("largest"))
-                 .join(texts.select("node", F.length("line").alias("n")), "node"), "rest")
-    more = store(deal(rest, F.col("n"), BLOCK_CHARS).join(texts, "node").groupBy("leader", "i", "j")
-                 .applyInArrow(_joining_links, "src bigint, dst bigint"), "more-links")
-    return links.unionByName(more)
+                  .dropDuplicates(["node"]).select("node", spelled(F.col("line")).alias("line")), "texts")
+    links = store(stars.toDF("src", "dst").join(texts.toDF("src", "a"), "src").join(texts.toDF("dst", "b"), "dst")
+                  .filter(alike(F.col("a"), F.col("b"))).select("src", "dst"), "links")
+
+    def apart(links: DataFrame, name: str) -> DataFrame:
+        """Members of the groups that ``links`` leave in several parts."""
+        connected = store(connected_components(_ends(links), links), f"connected-{name}")
+        members = (stars.unionByName(stars.select("leader", F.col("leader").alias("node")).distinct())
+                   .join(connected, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        largest = (members.groupBy("leader", "component").count().groupBy("leader")
+                   .agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                        F.count("*").alias("parts"), F.sum("count").alias("n_lines"))
+                   .filter("parts > 1").select("leader", "largest", "n_lines"))
+        return store(members.join(largest, "leader").withColumn("outside", F.col("component") != F.col("largest")), name)
+
+    def joining(asking: DataFrame, others: DataFrame, block: list[str], name: str) -> DataFrame:
+        """Links between parts.  One to each part is enough, as its lines are connected."""
+        one = asking.join(texts, "node").select(*block, F.col("node").alias("src"), F.col("component").alias("own"),
+                                                F.col("line").alias("a"))
+        two = others.join(texts, "node").select(*block, F.col("node").alias("dst"), "component", F.col("line").alias("b"))
+        return store(one.join(two, block).filter((F.col("own") != F.col("component")) & alike(F.col("a"), F.col("b")))
+                     .groupBy("src", "component").agg(F.min("dst").alias("dst")).select("src", "dst"), name)
+
+    crowds = (apart(links, "parts").filter(F.col("n_lines") > 4 * CELL_LINES)
+              .withColumn("cells", F.ceil(F.col("n_lines") / CELL_LINES))
+              .withColumn("cell", F.pmod(F.xxhash64("node"), "cells")))
+    # Each cell also meets the next one, so links can run through the whole group.
+    around = crowds.withColumn("cell", F.explode(F.array("cell", F.pmod(F.col("cell") + 1, F.col("cells")))))
+    links = links.unionByName(joining(crowds, around, ["leader", "cell"], "near-links"))
+    dealt = deal(apart(links, "rest"), F.lit(1), BLOCK_LINES)
+    return links.unionByName(joining(dealt.filter("asking"), dealt.filter("not asking"), ["leader", "i", "j"], "more-links"))
 
 
 def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -254,7 +191,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     lines = _lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    links = similar_lines(docs.select(F.col(text_col).alias("text")), lines, store)
+    links = similar_lines(lines, store)
     parts = connected_components(_ends(links), links).select(F.col("node").alias("name"), F.col("component").alias("part"))
 
     # The lines that are found again, with the document that keeps them.

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from oddsbook.llm import jaccard_join, line_dedup
 
@@ -102,21 +104,34 @@ def made_up_lines(seed, groups, copies):
     return [line for line in lines if len(line) >= 40]
 
 
-def test_similar_lines_share_a_key():
+def test_similar_lines_share_a_key(spark):
     lines = made_up_lines(5, 200, 6)
+    table = spark.createDataFrame(list(enumerate(lines)), "node bigint, line string")
     keys = [set() for _ in lines]
-    for key, line in zip(*(x.tolist() for x in line_dedup.line_keys(lines))):
-        keys[line].add(key)
+    for row in line_dedup.line_keys(table).collect():
+        keys[row.node].add(row.key)
+    one, two = (table.select(F.col("node").alias(at), line_dedup.spelled(F.col("line")).alias(name))
+                for at, name in (("at", "a"), ("other", "b")))
+    pairs = one.join(two, F.col("other").between(F.col("at") + 1, F.col("at") + 5))
+    same = {(r["at"], r.other): r.same for r in pairs.select(
+        "at", "other", line_dedup.alike(F.col("a"), F.col("b")).alias("same")).collect()}
     found = 0
     for at in range(0, len(lines) - 6):
         for other in range(at + 1, at + 6):
-            assert line_dedup.alike(lines[at], lines[other]) == similar(lines[at], lines[other])
+            assert same[at, other] == similar(lines[at], lines[other])
             if similar(lines[at], lines[other]):
                 found += 1
                 assert keys[at] & keys[other]
     assert found > 200
 
 
+def test_lines_are_compared_by_spark_itself(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id bigint, text string")
+    lines = line_dedup.line_keys(docs.toDF("node", "line"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan
+
+
 def test_line_removal_equals_brute_force(spark):
     lines = made_up_lines(6, 25, 8)
     links = [(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i]) if similar(a, b)]
@@ -147,3 +162,19 @@ def test_longer_lines_may_differ_more(spark):
                                  "doc_id bigint, text string")
     got = {r.doc_id: r.n_removed for r in line_dedup.deduplicate_lines(docs).collect()}
     assert got == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
+def test_large_groups_of_near_copies_stay_whole(spark):
+    rng = random.Random(9)
+    base = [f"word{i}" for i in range(30)]
+    lines = []
+    for at in range(300):
+        own = list(base)
+        for place in rng.sample(range(30), 2):
+            own[place] = f"own{at}x{place}"
+        lines.append(own)
+    links = [(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i]) if sum(x != y for x, y in zip(a, b)) <= 3]
+    first = components(len(lines), links)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    got = {r.doc_id: r.n_removed for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert got == {i: int(first[i] != i) for i in range(len(lines))}
