@@ -19,7 +19,7 @@ compared with all others, in bounded blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,13 +57,14 @@ def spelled(line: Column) -> Column:
     digits = F.transform(_words(line), lambda word: F.hex(
         F.xxhash64(word).bitwiseAND(F.lit(0x3FFF3FFF3FFF3FFF)).bitwiseOR(F.lit(0x4000400040004000))))
 
-    def string(at: int) -> Column:
+    def string(digits: Column, at: int) -> Column:
         letters = F.transform(digits, lambda d: F.substring(d, 4 * at + 1, 4))
         return F.decode(F.unhex(F.array_join(letters, "")), "UTF-16BE")
 
-    strings = [string(at) for at in range(SPELLINGS)]
-    n_words = F.size(_words(line))
-    return F.struct(F.when(n_words < SHARE, line).alias("text"), n_words.alias("n_words"), F.array(*strings).alias("words"))
+    # As the only element of an array, the digits are computed once for all strings.
+    return F.transform(F.array(digits), lambda digits: F.struct(
+        F.when(F.size(digits) < SHARE, line).alias("text"), F.size(digits).alias("n_words"),
+        F.array(*[string(digits, at) for at in range(SPELLINGS)]).alias("words")))[0]
 
 
 def alike(a: Column, b: Column) -> Column:
@@ -77,48 +78,51 @@ def alike(a: Column, b: Column) -> Column:
         within(a["text"], b["text"], F.greatest(F.length(a["text"]), F.length(b["text"]))))
 
 
-def _places(size: Column) -> Column:
-    """Every substring that a line of ``size`` symbols has a key for, as one
-    number: its start, above 32 bits for its length and the number of edits.
+def _segments(size: int) -> list[tuple[int, int, int, int]]:
+    """Every substring that a line of ``size`` symbols has a key for, as
+    ``(k, at, shift, extra)``: with ``q = size // (k + 1)``, it begins at
+    ``q * at + shift`` and has ``q + extra`` symbols.
 
     Of ``k`` edits, at most ``i`` lie before the i-th segment or at most
     ``k - i`` behind it; that bounds its shift from both sides.
     """
-    def place(k: int, i: int, shorter: int = 0, shift: int = 0) -> Column:
-        start, end = (F.floor((size - shorter) * at / (k + 1)) for at in (i, i + 1))
-        return (start + shift) * (1 << 32) + (end - start) * (EDITS + 1) + k
+    def segment(k: int, i: int, shorter: int = 0, shift: int = 0) -> tuple[int, int, int, int]:
+        q = size // (k + 1)
+        start, end = ((size - shorter) * at // (k + 1) for at in (i, i + 1))
+        return k, i, start + shift - q * i, end - start - q
 
-    none = F.array().cast("array<bigint>")
-    found, longer = none, none
-    for k in range(1, EDITS + 1):
-        own = [place(k, i, shorter, shift) for shorter in range(k + 1) for i in range(k + 1)
-               for shift in range(max(-i, shorter - (k - i)), min(i, shorter + k - i) + 1)]
-        found = F.when(allowed_edits(size) == k, F.array_distinct(F.array(*own))).otherwise(found)
-        # A longer line may allow for one edit more.
-        longer = F.when((size < k * SHARE) & (size + k >= k * SHARE),
-                        F.array(*[place(k, i) for i in range(k + 1)])).otherwise(longer)
-    return F.concat(found, longer)
+    k = min(EDITS, size // SHARE)
+    found = {segment(k, i, shorter, shift) for shorter in range(k + 1) for i in range(k + 1)
+             for shift in range(max(-i, shorter - (k - i)), min(i, shorter + k - i) + 1)} if k else set()
+    # A longer line may allow for one edit more.
+    if k < EDITS and size + k + 1 >= (k + 1) * SHARE:
+        found |= {segment(k + 1, i) for i in range(k + 2)}
+    return sorted(found)
 
 
-def _keys(places: Column, part: Callable[[Column, Column], Column]) -> Column:
-    def key(place: Column) -> Column:
-        size = place.bitwiseAND(F.lit((1 << 32) - 1))
-        return F.xxhash64(part((F.shiftright(place, 32) + 1).cast("int"), F.shiftright(size, 2).cast("int")), size)
-
-    return F.transform(places, key)
+def _segments_of(size: Column) -> Column:
+    """``_segments`` as an array.  From ``EDITS * SHARE`` symbols on, they depend
+    only on the remainder that the cut leaves."""
+    whole, parts = -(-EDITS * SHARE // (EDITS + 1)) * (EDITS + 1), EDITS + 1
+    table = json.dumps([[dict(zip(("k", "at", "shift", "extra"), s)) for s in _segments(n)] for n in range(whole + parts)])
+    known = F.from_json(F.lit(table), "array<array<struct<k: int, at: int, shift: int, extra: int>>>")
+    return F.get(known, F.when(size < whole, size).otherwise(whole + size % parts))
 
 
 def line_keys(lines: DataFrame) -> DataFrame:
     """``(key, node)`` of ``lines(node, line)``: similar lines share at least one key.
     A line of nine words can be similar to longer and to shorter ones."""
-    cut = lines.withColumn("words", _words(F.col("line"))).withColumn("n", F.size("words"))
-    cut = cut.select("node", "line", "words",
-                     F.when(F.col("n") >= SHARE - 1, _places(F.col("n"))).alias("word_places"),
-                     F.when(F.col("n") < SHARE, _places(F.length("line"))).alias("letter_places"))
-    none = F.array().cast("array<bigint>")
-    by_words = _keys(F.col("word_places"), lambda start, size: F.slice("words", start, size))
-    by_letters = _keys(F.col("letter_places"), lambda start, size: F.substring("line", start, size))
-    return cut.select(F.explode(F.concat(F.coalesce(by_words, none), F.coalesce(by_letters, none))).alias("key"), "node")
+    n_words = F.size("words")
+    ways = F.when(n_words >= SHARE, F.array(F.lit(True))).when(n_words < SHARE - 1, F.array(F.lit(False)))
+    cut = (lines.select("node", "line", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)).alias("words"))
+           .select("*", F.explode(ways.otherwise(F.array(F.lit(True), F.lit(False)))).alias("by_words"))
+           .withColumn("size", F.when(F.col("by_words"), n_words).otherwise(F.length("line")))
+           .select("*", F.explode(_segments_of(F.col("size"))).alias("cut")))
+    q = F.floor(F.col("size") / (F.col("cut.k") + 1)).cast("int")
+    start, length = q * F.col("cut.at") + F.col("cut.shift") + 1, q + F.col("cut.extra")
+    part = F.when(F.col("by_words"), F.xxhash64(F.slice("words", start, length))).otherwise(
+        F.xxhash64(F.substring("line", start, length)))
+    return cut.select(F.xxhash64(part, length, "cut.k").alias("key"), "node")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -162,13 +166,17 @@ def similar_lines(lines: DataFrame, store) -> DataFrame:
         return store(one.join(two, block).filter((F.col("own") != F.col("component")) & alike(F.col("a"), F.col("b")))
                      .groupBy("src", "component").agg(F.min("dst").alias("dst")).select("src", "dst"), name)
 
-    crowds = (apart(links, "parts").filter(F.col("n_lines") > 4 * CELL_LINES)
+    parts = apart(links, "parts")
+    crowds = (parts.filter(F.col("n_lines") > 4 * CELL_LINES)
               .withColumn("cells", F.ceil(F.col("n_lines") / CELL_LINES))
               .withColumn("cell", F.pmod(F.xxhash64("node"), "cells")))
     # Each cell also meets the next one, so links can run through the whole group.
     around = crowds.withColumn("cell", F.explode(F.array("cell", F.pmod(F.col("cell") + 1, F.col("cells")))))
-    links = links.unionByName(joining(crowds, around, ["leader", "cell"], "near-links"))
-    dealt = deal(apart(links, "rest"), F.lit(1), BLOCK_LINES)
+    near = joining(crowds, around, ["leader", "cell"], "near-links")
+    if not near.isEmpty():
+        links = links.unionByName(near)
+        parts = apart(links, "rest")
+    dealt = deal(parts, F.lit(1), BLOCK_LINES)
     return links.unionByName(joining(dealt.filter("asking"), dealt.filter("not asking"), ["leader", "i", "j"], "more-links"))
 
 

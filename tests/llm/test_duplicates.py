@@ -132,6 +132,13 @@ def test_lines_are_compared_by_spark_itself(spark):
     assert "Arrow" not in plan and "Python" not in plan
 
 
+def test_keys_are_made_in_generated_code(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "node bigint, line string")
+    plan = line_dedup.line_keys(docs)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert steps and all("*(" in line.split("Generate")[0] for line in steps)
+
+
 def test_line_removal_equals_brute_force(spark):
     lines = made_up_lines(6, 25, 8)
     links = [(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i]) if similar(a, b)]
