@@ -10,6 +10,7 @@ in a table, so files of lost attempts are never read.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -27,16 +28,25 @@ from oddsbook.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 4_000_000
 SHARDS = "part int, seq int, path string, n_docs bigint, n_tokens bigint"
+KNOWN_WORDS = 500_000  # most words of letters whose ids a process keeps
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 
+def _latin(text: str) -> bool:
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class WordTokenizer:
     """Ids of a ``tokenizers`` file whose tokens never cross white space.
 
     Texts are cut at spaces and line breaks, and the library encodes each
-    distinct part once.  A part of Latin letters, with or without a closing
-    comma or stop, needs no normalising beyond lower case and goes straight
-    to the library's BPE model; others take its full route.
+    distinct part once.  A part of Latin letters, with or without closing
+    punctuation, needs no normalising beyond lower case: its letters go
+    straight to the library's BPE model, once for all spellings that differ in
+    case or punctuation.  Others take the library's full route.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -48,32 +58,38 @@ class WordTokenizer:
         # Byte-level models spell each byte of a letter with one character.
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {c: spell(chr(c))[0][0] for c in range(0xAA, 0x100)}
-        self.closing = {c: self._full(c) for c in ".,"}
-        # Only if the short route agrees on a sample word is it taken at all.
-        self.direct = self._full("Größe,") == self._letters("Größe") + self.closing[","]
+        self.known: dict[str, list[int]] = {}
+        self.closing: dict[str, list[int]] = {"": []}
+        # Only if the short route agrees on sample words is it taken at all.
+        self.direct = all(self._full(f"Größe{end}") == self._letters("größe") + self._full(end)
+                          for end in (",", *string.punctuation, string.punctuation))
 
     def _full(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _letters(self, word: str) -> list[int]:
-        word = word.lower()
         return [t.id for t in self.tokenizer.model.tokenize(
             word if word.isascii() else word.translate(self.spelling))]
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        known: dict[str, list[int]] = {}
-        out = []
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.closing = {}, {"": []}
+        known, closing, out = self.known, self.closing, []
         for word in words:
-            end = self.closing.get(word[-1:])
-            letters = word[:-1] if end else word
+            letters = word.rstrip(string.punctuation)
             if not (self.direct and letters.isalpha() and max(letters) < "\u0100"):
                 out.append(self._full(word))
                 continue
+            end = word[len(letters):]
             letters = letters.lower()
             ids = known.get(letters)
             if ids is None:
                 ids = known[letters] = self._letters(letters)
-            out.append(ids + end if end else ids)
+            if end:
+                if end not in closing:
+                    closing[end] = self._full(end)
+                ids = ids + closing[end]
+            out.append(ids)
         lengths = np.fromiter(map(len, out), np.int64, len(out))
         return np.fromiter(chain.from_iterable(out), np.int32, int(lengths.sum())), lengths
 
@@ -81,6 +97,9 @@ class WordTokenizer:
         """Ids of all texts in one array, each with the end id, and their numbers."""
         words, counts = [], []
         for text in texts:
+            # Marked tokens such as <|startoftext|> are told from others by their case.
+            if self.direct and "<" not in text and _latin(text):
+                text = text.lower()
             parts = text.replace("\n", " ").split(" ")
             words += parts
             counts.append(len(parts))

@@ -64,6 +64,18 @@ def test_shards_hold_the_library_ids(spark, docs, scratch):
     assert shards.count() > 1
 
 
+def test_spellings_of_a_word_are_encoded_once():
+    tokenizer = token_store.WordTokenizer(WORDS)
+    asked, letters = [], tokenizer._letters
+    tokenizer._letters = lambda word: asked.append(word) or letters(word)
+    groups = [["Größe, größe.", "GRÖSSE (größe)"], ["Größe größe?! größe...", "größe's größe\u0301 <|startoftext|> <|STARTOFTEXT|>"]]
+    for group in groups:
+        ids, lengths = tokenizer.encode(group, 1)
+        expected = [tokenizer.tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in group]
+        assert ids.tolist() == sum(expected, []) and lengths.tolist() == [len(e) for e in expected]
+    assert sorted(asked) == ["grösse", "größe"]
+
+
 def test_no_documents_give_no_shards(docs, scratch):
     shards = token_store.write_shards(docs.filter("false"), WORDS, scratch, end_id=1)
     assert token_store.document_checksums(shards).count() == 0
