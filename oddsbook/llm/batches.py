@@ -31,6 +31,22 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: int = 1,
             start = stop
 
 
+def take_runs(flat: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``flat[starts[i]:starts[i + 1]]`` for every i in ``at``, one
+    after the other, and their lengths."""
+    first = starts[at]
+    lengths = starts[at + 1] - first
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.arange(total) + np.repeat(first - (ends - lengths), lengths)], lengths
+
+
+def run_sums(values: np.ndarray, counts: np.ndarray | list[int]) -> np.ndarray:
+    """Sums of the first ``counts[0]`` values, of the next ``counts[1]`` and so on."""
+    totals = np.concatenate([[0], np.cumsum(values)])
+    return np.diff(totals[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)])
+
+
 class _Codes(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -57,9 +73,11 @@ class WordIds:
         self.flat = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
-    def lookup(self, words: list[str], per_text: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def lookup(self, words: list[str] | np.ndarray, per_text: list[int] | np.ndarray,
+               order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``words`` in order, and the number of ids of each text,
-        where text i has the next ``per_text[i]`` words."""
+        where text i has the next ``per_text[i]`` words.  With ``order``, the
+        texts' words are ``words[order[0]]``, ``words[order[1]]`` and so on."""
         if len(self.codes) > self.limit:
             self._clear()
         known = len(self.codes)
@@ -68,9 +86,7 @@ class WordIds:
             flat, lengths = self.encode(list(islice(self.codes, known, None)))
             self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        lengths = self.starts[code + 1] - self.starts[code]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(self.starts[code] - (ends - lengths), lengths)
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)]).astype(np.int64)]
-        return self.flat[at], np.diff(bounds)
+        if order is not None:
+            code = code[order]
+        ids, lengths = take_runs(self.flat, self.starts, code)
+        return ids, run_sums(lengths, per_text)

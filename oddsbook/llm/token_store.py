@@ -13,40 +13,38 @@ import os
 import string
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsbook.llm.batches import WordIds, text_slices
+from oddsbook.llm.batches import WordIds, run_sums, take_runs, text_slices
 from oddsbook.llm.files import create, one_task_each, reader
 from oddsbook.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 4_000_000
 SHARDS = "part int, seq int, path string, n_docs bigint, n_tokens bigint"
-KNOWN_WORDS = 500_000  # most words of letters whose ids a process keeps
+KNOWN_PIECES = 1_000_000  # most pieces of words whose ids a process keeps
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
 
-def _latin(text: str) -> bool:
-    try:
-        return text.isascii() or bool(text.encode("latin-1"))
-    except UnicodeEncodeError:
-        return False
+# A word of Latin letters and the punctuation that closes it.
+LATIN_WORD = r"^(?P<letters>[A-Za-zªµºÀ-ÖØ-öø-ÿ]+)(?P<closing>[!-/:-@\[-`{-~]*)$"
 
 
 class WordTokenizer:
     """Ids of a ``tokenizers`` file whose tokens never cross white space.
 
-    Texts are cut at spaces and line breaks, and the library encodes each
-    distinct part once.  A part of Latin letters, with or without closing
-    punctuation, needs no normalising beyond lower case: its letters go
-    straight to the library's BPE model, once for all spellings that differ in
-    case or punctuation.  Others take the library's full route.
+    Texts are cut at spaces and line breaks.  A word of Latin letters, with or
+    without closing punctuation, is cut once more before the punctuation, and
+    its letters need no normalising beyond lower case: they go straight to the
+    library's BPE model.  Other words take the library's full route.  Each
+    distinct piece is encoded once, whatever words it stands in.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -54,12 +52,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.table = WordIds(self._encode)
+        self.table = WordIds(self._encode, KNOWN_PIECES)
         # Byte-level models spell each byte of a letter with one character.
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {c: spell(chr(c))[0][0] for c in range(0xAA, 0x100)}
-        self.known: dict[str, list[int]] = {}
-        self.closing: dict[str, list[int]] = {"": []}
         # Only if the short route agrees on sample words is it taken at all.
         self.direct = all(self._full(f"Größe{end}") == self._letters("größe") + self._full(end)
                           for end in (",", *string.punctuation, string.punctuation))
@@ -71,39 +67,32 @@ class WordTokenizer:
         return [t.id for t in self.tokenizer.model.tokenize(
             word if word.isascii() else word.translate(self.spelling))]
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.closing = {}, {"": []}
-        known, closing, out = self.known, self.closing, []
-        for word in words:
-            letters = word.rstrip(string.punctuation)
-            if not (self.direct and letters.isalpha() and max(letters) < "\u0100"):
-                out.append(self._full(word))
-                continue
-            end = word[len(letters):]
-            letters = letters.lower()
-            ids = known.get(letters)
-            if ids is None:
-                ids = known[letters] = self._letters(letters)
-            if end:
-                if end not in closing:
-                    closing[end] = self._full(end)
-                ids = ids + closing[end]
-            out.append(ids)
-        lengths = np.fromiter(map(len, out), np.int64, len(out))
-        return np.fromiter(chain.from_iterable(out), np.int32, int(lengths.sum())), lengths
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = array("i"), array("q")
+        for piece in pieces:
+            if self.direct and piece.isalpha() and max(piece) < "\u0100":
+                own = self._letters(piece)
+            else:
+                own = self._full(piece)
+            ids.extend(own)
+            lengths.append(len(own))
+        return np.array(ids, np.int32), np.array(lengths, np.int64)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each with the end id, and their numbers."""
-        words, counts = [], []
-        for text in texts:
-            # Marked tokens such as <|startoftext|> are told from others by their case.
-            if self.direct and "<" not in text and _latin(text):
-                text = text.lower()
-            parts = text.replace("\n", " ").split(" ")
-            words += parts
-            counts.append(len(parts))
-        ids, lengths = self.table.lookup(words, counts)
+        parts = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        words = parts.flatten().dictionary_encode()
+        letters, closing = words.dictionary, pa.nulls(len(words.dictionary), pa.string())
+        if self.direct:
+            cut = pc.extract_regex(words.dictionary, LATIN_WORD)
+            letters = pc.coalesce(pc.utf8_lower(pc.struct_field(cut, "letters")), words.dictionary)
+            closing = pc.struct_field(cut, "closing")
+        pieces = pa.concat_arrays([letters, closing.fill_null("")]).dictionary_encode()
+        ids, lengths = self.table.lookup(
+            pieces.dictionary.to_numpy(zero_copy_only=False), np.full(len(letters), 2),
+            pieces.indices.to_numpy().reshape(2, -1).T.ravel())
+        ids, lengths = take_runs(ids, np.concatenate([[0], np.cumsum(lengths)]), words.indices.to_numpy())
+        lengths = run_sums(lengths, pc.list_value_length(parts).to_numpy())
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 

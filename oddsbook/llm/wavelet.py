@@ -29,12 +29,12 @@ class WaveletMatrix:
         zeros = np.zeros(levels, np.uint64)
         now = ids.astype(np.uint16 if levels <= 16 else np.uint32)
         for level in range(levels):
-            ones = (now >> (levels - 1 - level)) & 1 == 1
+            ones = (now & (1 << (levels - 1 - level))).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             planes[level, :len(packed)] = packed
-            low = now[~ones]
+            low = now.compress(~ones)
             zeros[level] = len(low)
-            now = np.concatenate([low, now[ones]])
+            now = np.concatenate([low, now.compress(ones)])
         counts = np.bitwise_count(planes).reshape(levels, blocks, BLOCK // 8).sum(axis=2, dtype=np.uint32)
         ranks = np.zeros((levels, blocks + 1), np.uint32)
         ranks[:, 1:] = np.cumsum(counts, axis=1)
@@ -100,8 +100,9 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             low = int(self.zeros[level])
             above = np.empty_like(now)
-            above[~ones] = now[:low]
-            above[ones] = now[low:] | (1 << (levels - 1 - level))
+            # Places as numbers: numpy is slower at filling by a mask of mixed bits.
+            above[np.flatnonzero(~ones)] = now[:low]
+            above[np.flatnonzero(ones)] = now[low:] | (1 << (levels - 1 - level))
             now = above
         return now
 

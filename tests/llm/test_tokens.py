@@ -76,6 +76,17 @@ def test_spellings_of_a_word_are_encoded_once():
     assert sorted(asked) == ["grösse", "größe"]
 
 
+def test_repeated_words_are_looked_up_once():
+    tokenizer = token_store.WordTokenizer(WORDS)
+    asked, lookup = [], tokenizer.table.lookup
+    tokenizer.table.lookup = lambda words, *more: asked.extend(words) or lookup(words, *more)
+    texts = ["über den Wolken, über allem!", "Über\nden Wolken! it's µ, ªº", ""] * 50
+    ids, lengths = tokenizer.encode(texts, 1)
+    expected = [tokenizer.tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    assert ids.tolist() == sum(expected, []) and lengths.tolist() == [len(e) for e in expected]
+    assert sorted(asked) == sorted(["", "!", ",", "allem", "den", "it's", "wolken", "ªº", "µ", "über"])
+
+
 def test_no_documents_give_no_shards(docs, scratch):
     shards = token_store.write_shards(docs.filter("false"), WORDS, scratch, end_id=1)
     assert token_store.document_checksums(shards).count() == 0
