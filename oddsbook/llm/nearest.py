op5_nearest: count collisions only at the widths that matter

Symptom: the search for nearest vectors took 2,109 CPU seconds per GB of input on 51,282 vectors, nearly all of it in Python.
Evidence: every query widened its windows about 14 times, line by line, although only the last two widths decide the result; nearly all vectors were then measured one coordinate at a time.
Fix: a query starts near the width at which the last one ended, counts collisions by comparing ranks, and measures exactly only those vectors that a matrix product leaves among the nearest; the result is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 187 -> 126 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10125 -> 2049 s, shuffle 1.31 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 581 -> 152 s, peak JVM execution memory of a task 177 -> 185 MB; with hot keys, at 0.6 GB of input CPU 185 -> 113 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,39 +28,65 @@ VECTOR_BLOCK, QUERY_BLOCK = 20_000, 2_000
 class ProjectionIndex:
     def __init__(self, vectors: np.ndarray, lines: int = LINES, seed: int = 7):
         self.vectors = vectors
+        self.squares = (vectors ** 2).sum(axis=1)
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1], lines))
-        places = (vectors @ self.axes).T
-        self.order = np.argsort(places, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(places, self.order, axis=1)
+        self.sorted = np.ascontiguousarray((vectors @ self.axes).T)
+        # Each vector's rank on each line: a window is a range of ranks.
+        self.ranks = np.empty(self.sorted.shape, np.min_scalar_type(len(vectors)))
+        for places, ranks in zip(self.sorted, self.ranks):
+            order = np.argsort(places)
+            ranks[order] = np.arange(len(order))
+            places[:] = places[order]
+        self.last_step = 0
 
     def search(self, query: np.ndarray, k: int, ids: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and distances of the ``k`` nearest vectors found, nearest
         first and ties by id, without those whose id is ``own``."""
-        n, lines = self.vectors.shape[0], len(self.order)
         centre = query @ self.axes
-        counts = np.zeros(n, np.int32)
-        distance = np.full(n, np.inf)
-        seen = ids == own
-        left = np.array([np.searchsorted(a, c) for a, c in zip(self.sorted, centre)])
-        right = left.copy()
-        half = max(float(np.median(np.abs(self.sorted[:, ::max(1, n // 64)] - centre[:, None]))) / 50, 1e-12)
-        while True:
-            for i in range(lines):
-                low = np.searchsorted(self.sorted[i], centre[i] - half, side="left")
-                high = np.searchsorted(self.sorted[i], centre[i] + half, side="right")
-                counts[self.order[i, low:left[i]]] += 1
-                counts[self.order[i, right[i]:high]] += 1
-                left[i], right[i] = min(low, left[i]), max(high, right[i])
-            new = np.flatnonzero((counts >= COLLISIONS * lines) & ~seen)
-            seen[new] = True
-            distance[new] = np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1))
-            reached = np.partition(distance, k - 1)[k - 1] if n > k else np.inf
-            if half >= REACH * reached or seen.all():
-                break
-            half *= WIDEN
-        found = np.flatnonzero(np.isfinite(distance))
-        best = found[np.lexsort((ids[found], distance[found]))[:k]]
-        return best, distance[best]
+        sample = self.sorted[:, ::max(1, len(ids) // 64)]
+        first = max(float(np.median(np.abs(sample - centre[:, None]))) / 50, 1e-12)
+        others = ids != own
+
+        def widened(step: int) -> tuple[bool, np.ndarray, np.ndarray]:
+            """Whether the search ends with the windows of this step, and what they hold."""
+            half = first * WIDEN ** step
+            met = np.flatnonzero((self.collisions(centre, half) >= COLLISIONS * len(self.ranks)) & others)
+            best, distance = self.verify(query, k, met, ids)
+            reached = distance[-1] if len(distance) == k else np.inf
+            return half >= REACH * reached or len(met) == others.sum(), best, distance
+
+        # Wider windows hold all that narrower ones do, so the first step that
+        # ends the search can be looked for from any step.  Queries end at much
+        # the same one: begin just below the last query's.
+        step = self.last_step - 1
+        while step >= 0 and widened(step)[0]:
+            step -= 1
+        ended = False
+        while not ended:
+            step += 1
+            ended, best, distance = widened(step)
+        self.last_step = step
+        return best, distance
+
+    def collisions(self, centre: np.ndarray, half: float) -> np.ndarray:
+        """In how many lines' windows, ``half`` to each side of ``centre``, every vector lies."""
+        low = [places.searchsorted(c - half, side="left") for places, c in zip(self.sorted, centre)]
+        high = [places.searchsorted(c + half, side="right") for places, c in zip(self.sorted, centre)]
+        low, high = (np.array(ends, self.ranks.dtype)[:, None] for ends in (low, high))
+        return ((self.ranks >= low) & (self.ranks < high)).sum(axis=0, dtype=np.min_scalar_type(len(self.ranks)))
+
+    def verify(self, query: np.ndarray, k: int, met: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest of the vectors ``met``, by true distance."""
+        if len(met) > k:
+            # A matrix product is quick but rounds: it only rules out vectors
+            # that are farther than the k-th by more than it can be wrong.
+            rough = self.squares[met] - 2 * (self.vectors[met] @ query)
+            error = 8 * len(query) * np.finfo(float).eps * (self.squares.max() + query @ query)
+            met = met[~(rough > np.partition(rough, k - 1)[k - 1] + error)]
+        distance = np.sqrt(((self.vectors[met] - query) ** 2).sum(axis=1))
+        met, distance = met[np.isfinite(distance)], distance[np.isfinite(distance)]
+        best = np.lexsort((ids[met], distance))[:k]
+        return met[best], distance[best]
 
 
 def usable(column: str):

@@ -49,3 +49,25 @@ def test_repeated_and_missing_vectors(spark):
     assert [(r["rank"], r.vec_id, r.score) for r in found] == [(i, i + 1, float(i)) for i in range(1, 11)]
     assert nearest.nearest(table.filter("false"), table).count() == 0
     assert nearest.nearest(table, table.filter("false")).count() == 0
+
+
+def test_search_may_begin_at_any_width():
+    rng = np.random.default_rng(4)
+    ids = rng.permutation(600)
+    vectors = np.concatenate([rng.standard_normal((500, 12)), rng.integers(0, 2, (100, 12))])
+    index = nearest.ProjectionIndex(vectors)
+    places = vectors @ index.axes
+    for own in (3, 250, 599):
+        # Widen from the start, count afresh and measure every vector met.
+        distance = np.sqrt(((vectors - vectors[own]) ** 2).sum(axis=1))
+        gaps = np.abs(places - vectors[own] @ index.axes)
+        half = np.median(np.abs(index.sorted[:, ::9] - (vectors[own] @ index.axes)[:, None])) / 50
+        while True:
+            met = np.flatnonzero(((gaps <= half).sum(axis=1) >= nearest.COLLISIONS * nearest.LINES) & (ids != ids[own]))
+            expected = met[np.lexsort((ids[met], distance[met]))][:5]
+            if len(met) == 599 or len(met) >= 5 and half >= nearest.REACH * distance[expected[-1]]:
+                break
+            half *= nearest.WIDEN
+        for index.last_step in (0, 7, 30):
+            at, found = index.search(vectors[own], 5, ids, ids[own])
+            assert at.tolist() == expected.tolist() and found.tolist() == distance[expected].tolist()
