underround_windows: shuffle rates twice instead of sweeping all in slices

Symptom: the search for periods in which a whole market pays shuffled 396 MB for 0.02 GB of input and read 478 MB back.
Evidence: each of its three sweeps wrote all rows to disk and shuffled them up to three more times, to split groups that hardly ever need it; the plan had 28 exchanges.
Fix: rates go to their runner and then to their market, and the sweeps run there without moving rows. Only markets with more than 200,000 rates are still split over tasks. On a copy with a fifth of all rates in one market the result was the same as before.
Effect: at 1 GB of input CPU 853 -> 354 s, shuffle 3.70 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 573 -> 214 MB; at 6 GB of input CPU 3408 -> 912 s, shuffle 26.75 -> 3.00 GB, spill 0.45 -> 0.00 GB, read 6.83 -> 1.07 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 944 -> 705 MB; with hot keys, at 1 GB of input CPU 808 -> 327 s, shuffle 2.98 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.19 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 472 -> 214 MB.

@@ -4,7 +4,8 @@ A window function sorts each whole group in one task, so a runner that holds a
 third of all ticks becomes one straggler.  Here rows are range-partitioned on
 ``(group, order)``, which splits such a group into slices in order.  Windows run
 inside the slices, and a small table with one row per group and slice carries
-the totals from slice to slice.
+the totals from slice to slice.  Groups that are known to be small need none of
+this and are swept whole.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from oddsbook.session import stage
 class Scan:
     """A running value: ``how`` is "max" or "sum" over ``value``, up to and
     including the row itself, or of the rows after it if ``later``.  With
-    ``excluding`` the row itself is left out of an earlier total."""
+    ``excluding`` the row itself is left out of an earlier total; with ``ties``
+    all rows are included that are equal to it in all order columns."""
 
     how: str
     value: str | Column
     later: bool = False
     excluding: bool = False
+    ties: bool = False
 
     def total(self, value: str | Column) -> Column:
         return F.max(value) if self.how == "max" else F.sum(value)
@@ -35,13 +38,30 @@ class Scan:
         """Two totals as one; null is nothing."""
         return F.greatest(a, b) if self.how == "max" else F.coalesce(a + b, a, b)
 
+    def rows_before(self, window: Window, order: list[str]) -> Window:
+        columns = [F.col(c).desc() if self.later else F.col(c).asc() for c in order]
+        return window.orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
 
-def scan_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], **scans: Scan) -> DataFrame:
+    def rows_counted(self, window: Window, order: list[str]) -> Window:
+        before = self.rows_before(window, order)
+        if self.ties:
+            return before.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return before if self.later or self.excluding else before.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def scan_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], small_groups: bool = False,
+                       **scans: Scan) -> DataFrame:
     """``df`` with one column for each of ``scans``, in ``order_cols`` order.
 
     Rows that are equal in all order columns come in any order.  Null groups
-    are groups of their own; a total over no rows or only nulls is null.
+    are groups of their own; a total over no rows or only nulls is null.  With
+    ``small_groups`` no group is split over tasks, so a ``df`` that is already
+    partitioned by group columns is not shuffled.
     """
+    whole = Window.partitionBy(*group_cols)
+    if small_groups:
+        return df.select("*", *[s.total(s.value).over(s.rows_counted(whole, order_cols)).alias(n)
+                                for n, s in scans.items()])
     keys = [F.col(c) for c in group_cols + order_cols]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Staged, so that both uses below see the same slice of each row.
@@ -50,21 +70,15 @@ def scan_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[st
                    .repartitionByRange(parts, *keys).withColumn("_slice", F.spark_partition_id()), "slices")
     own = Window.partitionBy(*group_cols, "_slice")
     slices = tagged.groupBy(*group_cols, "_slice").agg(*[s.total(f"_{n}").alias(f"_{n}") for n, s in scans.items()])
-    whole = Window.partitionBy(*group_cols)
-
-    def up_to(window, s: Scan, order: list[str], last: int) -> Window:
-        columns = [F.col(c).desc() if s.later else F.col(c).asc() for c in order]
-        return window.orderBy(*columns).rowsBetween(Window.unboundedPreceding, last)
-
     carried = slices.select(*[F.col(c).alias(f"_at_{c}") for c in [*group_cols, "_slice"]],
-                            *[s.total(f"_{n}").over(up_to(whole, s, ["_slice"], -1)).alias(f"_carried_{n}")
+                            *[s.total(f"_{n}").over(s.rows_before(whole, ["_slice"])).alias(f"_carried_{n}")
                               for n, s in scans.items()])
     same = None
     for c in [*group_cols, "_slice"]:
         equal = F.col(c).eqNullSafe(F.col(f"_at_{c}"))
         same = equal if same is None else same & equal
     inside = tagged.select("*", *[
-        s.total(f"_{n}").over(up_to(own, s, order_cols, -1 if s.later or s.excluding else 0)).alias(f"_inside_{n}")
+        s.total(f"_{n}").over(s.rows_counted(own, order_cols)).alias(f"_inside_{n}")
         for n, s in scans.items()])
     return inside.join(carried, same).select(
         *df.columns, *[s.join(F.col(f"_inside_{n}"), F.col(f"_carried_{n}")).alias(n) for n, s in scans.items()])

@@ -6,12 +6,13 @@ or market over many tasks (``operators.scan``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddsbook.functions.columns import micros_since_epoch
 from oddsbook.operators.peaks import DEFAULT_CAP
 from oddsbook.operators.scan import Scan, scan_within_groups
+from oddsbook.session import TASK_ROWS, stage
 from oddsbook.sources.tables import Repository, open_repository, read_table
 
 # Books are added up as whole numbers, so that sums do not depend on the order
@@ -61,25 +62,58 @@ def underround(repo: Repository) -> DataFrame:
     after it (null if none) and its smallest book.  Markets with a runner that
     never traded have none.
     """
-    market = ["event_id", "market_id"]
-    runners = repo.instances().select(*market, "instance_id").distinct()
-    sizes = runners.groupBy(*market).agg(F.count("*").alias("runners"))
-    ticks = (repo.rates().groupBy("event_id", "instance_id", "ts").agg(F.min("rate").alias("rate"))
-             .withColumn("part", F.round(F.lit(float(BOOK_UNITS)) / F.col("rate")).cast("bigint")))
+    market, runner = ["event_id", "market_id"], ["event_id", "instance_id"]
+    rates = repo.rates()
+    traded = stage(rates.groupBy(*runner).agg(F.count("*").alias("ticks")), "traded")
+    listed = repo.instances().select(*market, "instance_id").distinct()
+    markets = (listed.join(traded, runner, "left").groupBy(*market).agg(
+        F.count("*").alias("runners"), F.count("ticks").alias("traded"), F.sum("ticks").alias("ticks"))
+        .filter("traded = runners").drop("traded"))
+    # Every runner with its market's numbers of runners and ticks.
+    runners = stage(listed.join(markets, market), "runners")
+    small, large = runners.filter(F.col("ticks") <= TASK_ROWS), runners.filter(F.col("ticks") > TASK_ROWS)
+    # Runners with more ticks than a small market has are kept out of its sweep.
+    # They are few: at most one for every TASK_ROWS rates.
+    busy = traded.filter(F.col("ticks") > TASK_ROWS)
+    quiet = rates if busy.isEmpty() else rates.join(F.broadcast(busy), runner, "left_anti")
+    windows = _underround_windows(quiet, small, small_markets=True)
+    if large.isEmpty():
+        return windows
+    return windows.unionByName(
+        _underround_windows(rates.join(large, runner, "left_semi"), large, small_markets=False))
+
+
+def _underround_windows(rates: DataFrame, runners: DataFrame, small_markets: bool) -> DataFrame:
+    """The windows of the markets of ``runners``.
+
+    Rates of small markets are dealt out by runner and then by market, and
+    sorted once each time.  Other markets are split over tasks.
+    """
+    market, runner = ["event_id", "market_id"], ["event_id", "instance_id"]
+    if small_markets:
+        # Runners grow with the data, so they are merged in, not broadcast.
+        rates, runners = rates.repartition(*runner), runners.hint("merge")
+    lowest = Window.partitionBy(*runner, "ts").orderBy(F.col("rate").asc_nulls_last())
+    ticks = (rates.select(*runner, "ts", "rate", F.row_number().over(lowest).alias("place")).filter("place = 1")
+             .select(*runner, "ts", F.round(F.lit(float(BOOK_UNITS)) / F.col("rate")).cast("bigint").alias("part")))
     # Each tick changes the book by the difference to the runner's last rate.
-    changes = scan_within_groups(ticks, ["event_id", "instance_id"], ["ts"],
-                                 last=Scan("max", F.struct("ts", "part"), excluding=True))
-    seconds = (changes.join(runners, ["event_id", "instance_id"]).groupBy(*market, "ts").agg(
-        F.sum(F.col("part") - F.coalesce("last.part", F.lit(0))).alias("change"),
-        F.count_if(F.col("last").isNull()).alias("started")))
-    books = (scan_within_groups(seconds, market, ["ts"], book=Scan("sum", "change"), priced=Scan("sum", "started"))
-             .join(sizes, market).filter("priced = runners")
+    changes = (scan_within_groups(ticks, runner, ["ts"], small_markets,
+                                  last=Scan("max", F.struct("ts", "part"), excluding=True))
+               .join(runners, runner)
+               .select(*market, "runners", "ts", F.col("last").isNull().cast("int").alias("started"),
+                       (F.col("part") - F.coalesce("last.part", F.lit(0))).alias("change")))
+    if small_markets:
+        changes = changes.repartition(*market)
+    # Runners that change in the same second share its book.
+    books = (scan_within_groups(changes, market, ["ts"], small_markets, book=Scan("sum", "change", ties=True),
+                                priced=Scan("sum", "started", ties=True))
+             .filter("priced = runners")
              .withColumn("above", (F.col("book") >= BOOK_UNITS * (1 - BOOK_TOLERANCE)).cast("int"))
              .select(*market, "ts", "book", "above"))
-    # Seconds between the same two books of 1 or more form one window; the
-    # second of the next such book ends it.
+    # Rows between the same two books of 1 or more form one window; the second
+    # of the next such book ends it.
     window = F.col("window") - F.col("above")
-    return (scan_within_groups(books, market, ["ts"], window=Scan("sum", "above"))
+    return (scan_within_groups(books, market, ["ts"], small_markets, window=Scan("sum", "above"))
             .groupBy(*market, window.alias("window")).agg(
                 F.min(F.when(F.col("above") == 0, F.col("ts"))).alias("start_ts"),
                 F.min(F.when(F.col("above") == 1, F.col("ts"))).alias("end_ts"),
