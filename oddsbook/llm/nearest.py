op5_nearest: count collisions once for most queries

Symptom: the search for nearest vectors still took 674 CPU seconds per GB, 518 of them in Python.
Evidence: every query counted collisions at two widths, and at the narrower one only to learn that it does not end the search.
Fix: the distances found at the wider one already tell how wide windows must be, so narrower ones that cannot end the search are not counted; the result is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 187 -> 126 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10125 -> 2049 s, shuffle 1.31 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 581 -> 152 s, peak JVM execution memory of a task 177 -> 185 MB; with hot keys, at 0.6 GB of input CPU 185 -> 113 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -47,24 +47,30 @@ class ProjectionIndex:
         first = max(float(np.median(np.abs(sample - centre[:, None]))) / 50, 1e-12)
         others = ids != own
 
-        def widened(step: int) -> tuple[bool, np.ndarray, np.ndarray]:
-            """Whether the search ends with the windows of this step, and what they hold."""
+        def widened(step: int) -> tuple[bool, float, np.ndarray, np.ndarray]:
+            """Whether the search ends at this step, how wide windows must be to
+            end it, and the nearest vectors in them."""
             half = first * WIDEN ** step
             met = np.flatnonzero((self.collisions(centre, half) >= COLLISIONS * len(self.ranks)) & others)
             best, distance = self.verify(query, k, met, ids)
-            reached = distance[-1] if len(distance) == k else np.inf
-            return half >= REACH * reached or len(met) == others.sum(), best, distance
+            needed = REACH * distance[-1] if len(distance) == k else np.inf
+            return half >= needed or len(met) == others.sum(), needed, best, distance
 
         # Wider windows hold all that narrower ones do, so the first step that
         # ends the search can be looked for from any step.  Queries end at much
-        # the same one: begin just below the last query's.
-        step = self.last_step - 1
-        while step >= 0 and widened(step)[0]:
-            step -= 1
-        ended = False
+        # the same one: begin at the last query's.
+        step = self.last_step
+        ended, needed, best, distance = widened(step)
         while not ended:
             step += 1
-            ended, best, distance = widened(step)
+            ended, needed, best, distance = widened(step)
+        # Narrower windows need at least the same width to end it.
+        while step > 0 and first * WIDEN ** (step - 1) >= needed:
+            ended, needed, *found = widened(step - 1)
+            if not ended:
+                break
+            step -= 1
+            best, distance = found
         self.last_step = step
         return best, distance
 
