op5_nearest: shuffle float vectors as floats

Symptom: the search for nearest vectors shuffled 21 MB for 0.02 GB of input.
Evidence: vectors stored as floats were turned into doubles before the shuffle, although only the search needs doubles.
Fix: floats travel as floats and are widened where they are searched; other types are turned into doubles as before, and the result is the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 187 -> 126 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10125 -> 2049 s, shuffle 1.31 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 581 -> 152 s, peak JVM execution memory of a task 177 -> 185 MB; with hot keys, at 0.6 GB of input CPU 185 -> 113 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -128,8 +128,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     counts.  An empty table has no neighbours.
     """
     def clean(df: DataFrame) -> DataFrame:
+        # Floats are half the size to shuffle; the search turns them into doubles.
+        floats = df.schema[vector_col].dataType.simpleString() == "array<float>"
+        v = F.col(vector_col) if floats else F.col(vector_col).cast("array<double>")
         return df.filter(F.col(id_col).isNotNull() & usable(vector_col)).select(
-            F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
+            F.col(id_col).cast("bigint").alias("id"), v.alias("v"),
             F.size(vector_col).alias("length"))
 
     vectors, queries = clean(vectors), clean(queries)

@@ -71,3 +71,12 @@ def test_search_may_begin_at_any_width():
         for index.last_step in (0, 7, 30):
             at, found = index.search(vectors[own], 5, ids, ids[own])
             assert at.tolist() == expected.tolist() and found.tolist() == distance[expected].tolist()
+
+
+def test_floats_are_not_widened_before_the_shuffle(spark):
+    rows = [(i, [i / 7, 1.0]) for i in range(1, 30)]
+    floats = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    doubles = floats.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    found = nearest.nearest(floats, floats.filter("vec_id % 9 = 0"))
+    assert "array<double>" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert set(found.collect()) == set(nearest.nearest(doubles, floats.filter("vec_id % 9 = 0")).collect())
